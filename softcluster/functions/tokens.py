@@ -21,6 +21,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from softcluster.functions.binding import let
+
 # Tokens that read as 0.0 before any number parsing: ASCII letters, optional final dot.
 LETTERS_PATTERN = r"^[a-zA-Z]+\.?$"
 
@@ -46,11 +48,15 @@ def split_fields(value: Column, sep: Column | str) -> Column:
     including the empty string, stays a single field.
     """
     sep_col = F.lit(sep) if isinstance(sep, str) else sep
-    parts = F.split(value, sep_col, -1)
-    # 1-based position, from the end, of the last non-empty field (0 if none).
-    last_from_end = F.array_position(F.reverse(F.transform(parts, lambda t: t != F.lit(""))), True)
-    kept = F.when(last_from_end == 0, F.lit(0)).otherwise(F.size(parts) - last_from_end + 1)
-    return F.when(value == F.lit(""), F.array(F.lit(""))).otherwise(F.slice(parts, 1, kept))
+
+    def trailing_dropped(parts: Column) -> Column:
+        # 1-based position, from the end, of the last non-empty field (0 if none).
+        last_from_end = F.array_position(F.reverse(F.transform(parts, lambda t: t != F.lit(""))), True)
+        kept = F.when(last_from_end == 0, F.lit(0)).otherwise(F.size(parts) - last_from_end + 1)
+        return F.slice(parts, 1, kept)
+
+    split = let(F.split(value, sep_col, -1), trailing_dropped)
+    return F.when(value == F.lit(""), F.array(F.lit(""))).otherwise(split)
 
 
 def token_is_zero(token: Column) -> Column:
@@ -66,11 +72,12 @@ def token_is_valid(token: Column) -> Column:
 
 def token_value(token: Column) -> Column:
     """The double a token stands for; null when the token is invalid."""
-    trimmed = F.regexp_replace(token, TRIM_PATTERN, "")
-    return (
-        F.when(token_is_zero(token), F.lit(0.0))
-        .when(trimmed.rlike(JAVA_DOUBLE_PATTERN), trimmed.try_cast("double"))
-        .otherwise(F.lit(None).cast("double"))
+
+    def number(trimmed: Column) -> Column:
+        return F.when(trimmed.rlike(JAVA_DOUBLE_PATTERN), trimmed.try_cast("double"))
+
+    return F.when(token_is_zero(token), F.lit(0.0)).otherwise(
+        let(F.regexp_replace(token, TRIM_PATTERN, ""), number)
     )
 
 
@@ -78,11 +85,10 @@ def parse_tokens(tokens: Column) -> tuple[Column, Column]:
     """``(values, valid)`` for an array of tokens.
 
     ``values`` holds one double per token (null for an invalid token) and
-    ``valid`` is true when every token is valid.
+    ``valid`` is true when every token is valid, that is when no value is null.
     """
     values = F.transform(tokens, token_value)
-    valid = F.forall(tokens, token_is_valid)
-    return values, valid
+    return values, F.forall(values, lambda v: v.isNotNull())
 
 
 def all_finite(values: Column) -> Column:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from softcluster.functions.binding import let
+
 
 def squared_distance(x: Column, c: Column) -> Column:
     """Sum of squared coordinate differences of two equal-width arrays."""
@@ -35,7 +37,7 @@ def center_distance_array(x: Column, centers: Column) -> Column:
 
 def nearest_index(distances: Column) -> Column:
     """0-based index of the smallest distance; the lowest index wins ties."""
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+    return let(distances, lambda d: (F.array_position(d, F.array_min(d)) - 1).cast("int"))
 
 
 def membership_array(distances: Column, m: Column, smoothing: Column) -> Column:
@@ -46,17 +48,23 @@ def membership_array(distances: Column, m: Column, smoothing: Column) -> Column:
     but cannot overflow when ``m`` is close to 1 (the exponent is 200 at
     ``m = 1.01``).
     """
-    shifted = F.transform(distances, lambda d: d + smoothing)
-    d_min = F.array_min(shifted)
     exponent = F.lit(2.0) / (m - F.lit(1.0))
-    ratios = F.transform(shifted, lambda d: F.pow(d_min / d, exponent))
-    total = F.aggregate(ratios, F.lit(0.0), lambda acc, v: acc + v)
-    return F.transform(ratios, lambda r: r / total)
+
+    def normalised(ratios: Column) -> Column:
+        return let(F.aggregate(ratios, F.lit(0.0), lambda acc, v: acc + v), lambda total: F.transform(ratios, lambda r: r / total))
+
+    def from_shifted(shifted: Column) -> Column:
+        return let(
+            F.array_min(shifted),
+            lambda d_min: let(F.transform(shifted, lambda d: F.pow(d_min / d, exponent)), normalised),
+        )
+
+    return let(F.transform(distances, lambda d: d + smoothing), from_shifted)
 
 
 def best_index(values: Column) -> Column:
     """0-based index of the largest value; the lowest index wins ties."""
-    return (F.array_position(values, F.array_max(values)) - 1).cast("int")
+    return let(values, lambda v: (F.array_position(v, F.array_max(v)) - 1).cast("int"))
 
 
 def element_sums(vector: Column, weight: Column | None, width: int) -> list[Column]:

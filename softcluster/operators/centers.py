@@ -56,7 +56,7 @@ def fuzzy_sums(
     """First-pass sums per ``(key, cluster_id)``: ``weight_sum = sum_i u_ij^m`` and ``vector_sum = sum_i u_ij^m x_i``."""
     width = max((m.width for m in models.models.values()), default=0)
     weighted = fuzzy_weights(points, models, key, features)
-    exploded = weighted.select(key, features, F.posexplode("_w").alias("cluster_id", "_wj"))
+    exploded = weighted.select(key, features, F.posexplode_outer("_w").alias("cluster_id", "_wj"))
     sums = weighted_vector_sum(exploded, [key, "cluster_id"], features, "_wj", width)
     return sums.select(key, F.col("cluster_id").cast("int").alias("cluster_id"), "vector_sum", "weight_sum")
 

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from softcluster.operators.centers import fuzzy_sums
+from softcluster.operators.kernels import fuzzy_sums_arrow
 from softcluster.operators.model import Model, ModelSet
 
 DEFAULT_TOL = 0.7 * 0.7
@@ -151,7 +151,7 @@ def fit_groups(
     ``completed`` history lets a stopped fit resume after its last finished
     pass with the same result.
     """
-    sums = sums or fuzzy_sums
+    sums = sums or fuzzy_sums_arrow
     spark = points.sparkSession
     for g, p in params.items():
         p.check()

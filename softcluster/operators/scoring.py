@@ -29,7 +29,7 @@ def center_distances(
     """Long form: one row per point and cluster with the Euclidean ``distance`` (no smoothing)."""
     scored = _scored(points, models, key, features)
     keep = [c for c in points.columns if c != features]
-    return scored.select(*keep, F.posexplode("_dist").alias("cluster_id", "distance")).withColumn(
+    return scored.select(*keep, F.posexplode_outer("_dist").alias("cluster_id", "distance")).withColumn(
         "cluster_id", F.col("cluster_id").cast("int")
     )
 
@@ -63,7 +63,7 @@ def memberships_long(
     """Long form: one row per point and cluster with its ``membership``."""
     wide = memberships(points, models, key, features)
     keep = [c for c in points.columns if c != features]
-    return wide.select(*keep, F.posexplode("membership").alias("cluster_id", "membership")).withColumn(
+    return wide.select(*keep, F.posexplode_outer("membership").alias("cluster_id", "membership")).withColumn(
         "cluster_id", F.col("cluster_id").cast("int")
     )
 

@@ -34,7 +34,7 @@ def soft_cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Sum of memberships per run and cluster."""
     p, res = fitted_text_runs(spark, folder)
     scored = memberships(p.ok_points(), res.final)
-    long = scored.select("run_id", F.posexplode("membership").alias("cluster_id", "u"))
+    long = scored.select("run_id", F.posexplode_outer("membership").alias("cluster_id", "u"))
     return long.groupBy("run_id", F.col("cluster_id").cast("int").alias("cluster_id")).agg(
         F.sum("u").alias("soft_size")
     )
@@ -100,7 +100,7 @@ def alpha_cut_memberships(spark: SparkSession, folder: str, alpha: float = 0.25)
     """Every (point, cluster) pair whose final membership reaches ``alpha``."""
     p, res = fitted_text_runs(spark, folder)
     scored = memberships(p.ok_points(), res.final)
-    long = scored.select("run_id", "point_id", F.posexplode("membership").alias("cluster_id", "membership"))
+    long = scored.select("run_id", "point_id", F.posexplode_outer("membership").alias("cluster_id", "membership"))
     return long.filter(F.col("membership") >= F.lit(alpha)).select(
         "run_id", "point_id", F.col("cluster_id").cast("int").alias("cluster_id"), "membership"
     )
@@ -126,7 +126,7 @@ def label_changes_between_passes(spark: SparkSession, folder: str) -> DataFrame:
             label_in_set(F.col("_dist"), t, F.col("k")) != label_in_set(F.col("_dist"), t - 1, F.col("k")), F.lit(1)
         ).otherwise(F.lit(0)),
     )
-    long = dist.select("run_id", F.posexplode(changed).alias("pos", "changed"))
+    long = dist.select("run_id", F.posexplode_outer(changed).alias("pos", "changed"))
     agg = long.groupBy("run_id", "pos").agg(F.sum("changed").alias("n_changed"), F.count(F.lit(1)).alias("n_points"))
     return agg.select(
         "run_id",
@@ -198,7 +198,7 @@ def cluster_feature_ranges(spark: SparkSession, folder: str) -> DataFrame:
     """Per run, cluster and coordinate: min, max and mean over the cluster's members."""
     p, res = fitted_text_runs(spark, folder)
     assigned = assign_clusters(p.ok_points(), res.final)
-    long = assigned.select("run_id", "cluster_id", F.posexplode("features").alias("position", "v"))
+    long = assigned.select("run_id", "cluster_id", F.posexplode_outer("features").alias("position", "v"))
     return long.groupBy("run_id", "cluster_id", F.col("position").cast("int").alias("position")).agg(
         F.count(F.lit(1)).alias("n_points"),
         F.min("v").alias("min_value"),

@@ -21,9 +21,10 @@ file spreads over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from softcluster.functions.binding import let
 from softcluster.functions.tokens import (
     all_finite,
     any_infinite,
@@ -40,12 +41,52 @@ def with_dataset(lines: DataFrame, datasets: DataFrame) -> DataFrame:
     return lines.join(F.broadcast(datasets.select(*DATASET_COLUMNS)), ["dataset_id"], "inner")
 
 
-def tokenize(lines: DataFrame) -> DataFrame:
-    """Add ``_tokens`` (fields after the trailing drop), ``n_fields``, ``_values`` and ``_valid``."""
-    tokens = split_fields(F.col("value"), F.col("sep"))
-    out = lines.withColumn("_tokens", tokens).withColumn("n_fields", F.size("_tokens").cast("int"))
-    values, valid = parse_tokens(F.col("_tokens"))
-    return out.withColumn("_values", values).withColumn("_valid", valid)
+def _parse_line(value: Column, sep: Column, declared_dim: Column | None) -> Column:
+    """One struct per line: tokens, n_fields, values, valid, non-finite flags and reason.
+
+    Everything is derived from one evaluation of the split and one of the token
+    parsing, so filters that Catalyst pushes below this projection copy the
+    struct expression once at most, never its parts.
+    """
+
+    def describe(tokens: Column) -> Column:
+        values, _ = parse_tokens(tokens)
+
+        def fields(vals: Column) -> Column:
+            valid = F.forall(vals, lambda v: v.isNotNull())
+            finite = all_finite(vals)
+            n_fields = F.size(tokens).cast("int")
+            reason = F.when(~valid, F.lit("bad_token")).when(~finite, F.lit("non_finite"))
+            if declared_dim is not None:
+                reason = reason.when(n_fields != declared_dim, F.lit("wrong_width"))
+            return F.struct(
+                tokens.alias("tokens"),
+                n_fields.alias("n_fields"),
+                vals.alias("values"),
+                valid.alias("valid"),
+                (valid & any_infinite(vals)).alias("infinite"),
+                reason.alias("reason"),
+            )
+
+        return let(values, fields)
+
+    return let(split_fields(value, sep), describe)
+
+
+def tokenize(lines: DataFrame, declared_dim: bool = False) -> DataFrame:
+    """Add ``_tokens``, ``n_fields``, ``_values``, ``_valid``, ``_infinite`` and (with ``declared_dim``) ``reason``."""
+    dim = F.col("declared_dim") if declared_dim else None
+    parsed = lines.withColumn("_p", _parse_line(F.col("value"), F.col("sep"), dim))
+    cols = [
+        F.col("_p.tokens").alias("_tokens"),
+        F.col("_p.n_fields").alias("n_fields"),
+        F.col("_p.values").alias("_values"),
+        F.col("_p.valid").alias("_valid"),
+        F.col("_p.infinite").alias("_infinite"),
+    ]
+    if declared_dim:
+        cols.append(F.col("_p.reason").alias("reason"))
+    return parsed.select(*lines.columns, *cols)
 
 
 def counted_lines(point_lines: DataFrame, datasets: DataFrame) -> DataFrame:
@@ -58,15 +99,8 @@ def counted_lines(point_lines: DataFrame, datasets: DataFrame) -> DataFrame:
 
 def classify(counted: DataFrame) -> DataFrame:
     """Tokenized lines with ``features`` and the quarantine ``reason`` (null for a good line)."""
-    parsed = tokenize(counted)
-    reason = (
-        F.when(~F.col("_valid"), F.lit("bad_token"))
-        .when(~all_finite(F.col("_values")), F.lit("non_finite"))
-        .when(F.col("n_fields") != F.col("declared_dim"), F.lit("wrong_width"))
-    )
-    return parsed.withColumn("reason", reason).withColumn(
-        "features", F.when(F.col("_valid"), F.col("_values"))
-    )
+    parsed = tokenize(counted, declared_dim=True)
+    return parsed.withColumn("features", F.when(F.col("_valid"), F.col("_values")))
 
 
 def ingest(point_lines: DataFrame, datasets: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -110,7 +144,7 @@ def raw_points(point_lines: DataFrame, datasets: DataFrame) -> DataFrame:
 def token_errors(point_lines: DataFrame, datasets: DataFrame) -> DataFrame:
     """One row per invalid token of a counted line: ``line_id``, ``dataset_id``, ``position``, ``token``."""
     parsed = tokenize(counted_lines(point_lines, datasets)).filter(~F.col("_valid"))
-    exploded = parsed.select("line_id", "dataset_id", F.posexplode("_tokens").alias("position", "token"))
+    exploded = parsed.select("line_id", "dataset_id", F.posexplode_outer("_tokens").alias("position", "token"))
     return exploded.filter(~token_is_valid(F.col("token"))).withColumn(
         "position", F.col("position").cast("int")
     )
@@ -124,7 +158,7 @@ def profile(point_lines: DataFrame, datasets: DataFrame) -> DataFrame:
         F.count_if(F.col("reason").isNull()).alias("n_points"),
         F.count_if(F.col("reason").isNotNull()).alias("n_bad"),
         F.count_if(F.col("n_fields") == 0).alias("n_empty"),
-        F.count_if(F.col("_valid") & any_infinite(F.col("_values"))).alias("n_nonfinite"),
+        F.count_if(F.col("_infinite")).alias("n_nonfinite"),
         F.min("n_fields").cast("int").alias("min_width"),
         F.max("n_fields").cast("int").alias("max_width"),
         F.first("declared_dim").cast("int").alias("declared_dim"),
