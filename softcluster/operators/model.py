@@ -63,7 +63,7 @@ class ModelSet:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = [
-            (int(key), [list(c) for c in model.centers], float(model.fuzzifier), float(model.smoothing))
+            (int(key), [[float(v) for v in c] for c in model.centers], float(model.fuzzifier), float(model.smoothing))
             for key, model in sorted(self.models.items())
         ]
         return spark.createDataFrame(rows, MODEL_SCHEMA)
@@ -71,7 +71,7 @@ class ModelSet:
     def centers_frame(self, spark: SparkSession, key: str = "run_id") -> DataFrame:
         """Long form ``(key, cluster_id, center)``."""
         rows = [
-            (int(k), j, list(c)) for k, model in sorted(self.models.items()) for j, c in enumerate(model.centers)
+            (int(k), j, [float(v) for v in c]) for k, model in sorted(self.models.items()) for j, c in enumerate(model.centers)
         ]
         schema = T.StructType(
             [
