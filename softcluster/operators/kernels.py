@@ -109,3 +109,34 @@ def fuzzy_sums_arrow(
     )
     vector = trimmed_vector([F.col(f"_s{i}") for i in range(width)], F.col("_width"))
     return merged.select(F.col("key").alias(key), "cluster_id", vector.alias("vector_sum"), "weight_sum")
+
+
+def _smallest_distinct(batches, n: int):
+    for rb in batches:
+        if rb.num_rows == 0:
+            continue
+        feats = rb.column(0)
+        lengths = feats.value_lengths().to_numpy(zero_copy_only=False)
+        if len(set(lengths.tolist())) != 1:
+            rows = sorted({tuple(v) for v in feats.to_pylist() if v is not None})[:n]
+        else:
+            d = int(lengths[0])
+            flat = feats.flatten().to_numpy(zero_copy_only=False).reshape(-1, d) + 0.0
+            uniq = np.unique(flat, axis=0)
+            rows = [tuple(r) for r in uniq[:n].tolist()]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([list(r) for r in rows], pa.list_(pa.float64()))], names=["features"]
+        )
+
+
+def smallest_distinct_vectors(df: DataFrame, column: str, n: int) -> list[list[float]]:
+    """The ``n`` smallest distinct vectors of ``column`` in lexicographic order.
+
+    Each Arrow batch is reduced to its own ``n`` smallest distinct vectors in
+    the task; the global answer is among those, so only ``batches * n`` rows
+    are shuffled and sorted, never the whole column.
+    """
+    schema = T.StructType([T.StructField("features", T.ArrayType(T.DoubleType()))])
+    vectors = df.select(F.col(column).alias("features")).filter(F.col("features").isNotNull())
+    local = vectors.mapInArrow(lambda it: _smallest_distinct(it, n), schema)
+    return [list(r.features) for r in local.distinct().orderBy("features").limit(n).collect()]

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from softcluster.functions.tokens import all_finite
 from softcluster.operators.centers import fuzzy_sums, weighted_vector_sum
 from softcluster.operators.fit import FitParams, fit_groups
+from softcluster.operators.kernels import smallest_distinct_vectors
 from softcluster.operators.model import Model, ModelSet
 from softcluster.operators.scoring import assign_clusters
 from softcluster.plans.tables import table
@@ -91,12 +92,12 @@ def lineitem_points(spark: SparkSession, folder: str) -> DataFrame:
 def lineitem_fit_benchmark(spark: SparkSession, folder: str) -> DataFrame:
     """Five fuzzy clusters of order lines, seeded by the five smallest distinct vectors."""
     points = lineitem_points(spark, folder)
-    seeds = points.select("features").distinct().orderBy("features").limit(5).collect()
+    seeds = smallest_distinct_vectors(points, "features", 5)
     schema = "cluster_id int, center array<double>, n_points long, iterations int, converged boolean"
     if len(seeds) < 5:
         return spark.createDataFrame([], schema)
     params = FitParams(k=5, fuzzifier=2.0, max_iter=5)
-    result, out = _fit_one(points, [list(r.features) for r in seeds], params)
+    result, out = _fit_one(points, seeds, params)
     return out.select(
         "cluster_id",
         "center",

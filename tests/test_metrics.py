@@ -80,3 +80,14 @@ def test_sampling_is_reproducible_across_partitionings(spark):
     one = sorted(sample_centers(df.repartition(1), 5, 42).collect())
     many = sorted(sample_centers(df.repartition(13), 5, 42).collect())
     assert one == many and len(one) == 5
+
+
+def test_smallest_distinct_vectors_brute_force(spark):
+    from softcluster.operators.kernels import smallest_distinct_vectors
+
+    rng = np.random.default_rng(11)
+    # Made-up vectors with many repeats, negative zeros and ties in the first coordinate.
+    vecs = [[float(rng.integers(0, 4)), float(rng.integers(-2, 3))] for _ in range(400)] + [[-0.0, -2.0]] * 50
+    df = spark.createDataFrame([(v,) for v in vecs], "features array<double>").repartition(7)
+    expected = sorted({(a + 0.0, b + 0.0) for a, b in vecs})[:5]
+    assert [tuple(v) for v in smallest_distinct_vectors(df, "features", 5)] == expected
