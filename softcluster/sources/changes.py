@@ -5,7 +5,7 @@ last valid one decides (an ``upsert`` sets the vector, a ``delete`` removes the
 point).  A redelivered change repeats its row exactly and counts once.  An
 upsert whose vector is null, empty, or holds a null, NaN or infinite value is
 invalid and ignored.  Arrival order does not matter, so the merge is one
-aggregate keyed by ``point_id``.
+aggregate keyed by ``point_id``, after one shuffle by ``point_id``.
 """
 
 from __future__ import annotations
@@ -26,7 +26,10 @@ def valid_change(op: Column, features: Column) -> Column:
 
 def current_points(changes: DataFrame) -> DataFrame:
     """``(point_id, dataset_id, features, changed_at, n_changes)`` of points whose last valid change is an upsert."""
-    tagged = changes.withColumn("_valid", valid_change(F.col("op"), F.col("features")))
+    # One shuffle by point: copies of a change share its point, so removing them
+    # and merging per point both run on the same partitioning.
+    distinct = changes.repartition("point_id").dropDuplicates(["point_id", "change_id"])
+    tagged = distinct.withColumn("_valid", valid_change(F.col("op"), F.col("features")))
     last = F.max(
         F.when(
             F.col("_valid"),
@@ -34,7 +37,7 @@ def current_points(changes: DataFrame) -> DataFrame:
         )
     )
     merged = tagged.groupBy("point_id").agg(
-        F.count_distinct("change_id").alias("n_changes"),
+        F.count(F.lit(1)).alias("n_changes"),
         last.alias("_last"),
     )
     upserts = merged.filter(F.col("_last.op") == F.lit("upsert"))
