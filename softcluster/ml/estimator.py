@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from softcluster.operators import fit as fitting
 from softcluster.operators.centers import sample_centers
 from softcluster.operators.model import Model as CenterModel
+from softcluster.operators.profile import profile_points, require_fit_ready
 from softcluster.operators.model import ModelSet
 from softcluster.operators.scoring import memberships
 
@@ -88,7 +89,10 @@ class FuzzyCMeans(Estimator, _FuzzyParams, MLWritable, MLReadable):
         params.check()
         col = self.getOrDefault("featuresCol")
         points = _as_array(dataset, col).select(F.col(col).alias("features"))
+        width = require_fit_ready(profile_points(points))
         centers = self.initialCenters
+        if centers is not None and (len(centers) != params.k or any(len(c) != width for c in centers)):
+            raise ValueError(f"initial centers must be {params.k} vectors of width {width}")
         if centers is None:
             keyed = points.select(
                 F.lit(0).cast("long").alias("run_id"),
