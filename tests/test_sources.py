@@ -75,3 +75,13 @@ def test_fit_input_checks(spark):
     model = FuzzyCMeans(k=1, fuzzifier=2.0).setInitialCenters([[0.0, 0.0]]).fit(ok)
     assert model.centers == [[2.0, 2.0]]
     assert all(r.membership == [1.0] for r in model.transform(ok).collect())
+
+
+def test_write_ingested_refuses_existing(spark, sf001, scratch):
+    from softcluster.plans.ingest_jobs import ingest_point_lines, write_ingested
+
+    root = os.path.join(scratch, "ingested")
+    points_path, quarantine_path = write_ingested(spark, sf001, root)
+    assert spark.read.parquet(points_path).count() == ingest_point_lines(spark, sf001).count()
+    with pytest.raises(FileExistsError):
+        write_ingested(spark, sf001, root)
