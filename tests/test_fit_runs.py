@@ -104,3 +104,15 @@ def test_part_soft_segments_m10(spark, sf01):
         assert r.center_price == pytest.approx(price, abs=1e-5)
         assert r.n_points == n
         assert r.iterations == 5 and r.converged is False
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_part_soft_segments_matches_sql(spark, data_root, scale):
+    import os
+
+    from softcluster.plans.tables import reference_sql
+    from tests.oracle import assert_same
+
+    folder = os.path.join(data_root, scale)
+    df = catalog_jobs.part_soft_segments(spark, folder)
+    assert assert_same(df, folder, reference_sql("part_soft_segments"), ["cluster_id"], rel=1e-8, abs_=1e-8) == 5
