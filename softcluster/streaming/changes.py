@@ -95,3 +95,80 @@ def start_change_feed(
         .start()
     )
     return query, tables
+
+
+SCORED_SCHEMA = T.StructType(
+    [
+        T.StructField("point_id", T.LongType()),
+        T.StructField("deleted", T.BooleanType()),
+        T.StructField("label", T.IntegerType()),
+        T.StructField("membership", T.ArrayType(T.DoubleType())),
+    ]
+)
+
+
+class MembershipMaintainer(ChangeFeedState):
+    """Change-feed state plus memberships of one dataset's points, kept current per batch.
+
+    Every point whose state changed in a batch gets a new scored row, or a
+    tombstone when it was deleted, left the dataset or has the wrong width.
+    The current table is the latest row per point without a tombstone.
+    """
+
+    def __init__(self, spark: SparkSession, out: str, model, dataset_id: int, width: int):
+        super().__init__(spark, out)
+        self.model = model
+        self.dataset_id = int(dataset_id)
+        self.width = int(width)
+        self.scored = BatchTable(spark, f"{out}/scored", SCORED_SCHEMA)
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        from softcluster.operators.scoring import memberships
+
+        if self.scored.has(batch_id):
+            return
+        super().handle(batch, batch_id)
+        changed = self.state.read().filter(F.col("batch_id") == F.lit(int(batch_id)))
+        alive = (
+            (F.col("last.op") == "upsert")
+            & (F.col("last.dataset_id") == F.lit(self.dataset_id))
+            & (F.size("last.features") == F.lit(self.width))
+        )
+        live = changed.filter(F.coalesce(alive, F.lit(False))).select("point_id", F.col("last.features").alias("features"))
+        scored = memberships(live, self.model, key=None).select(
+            "point_id", F.lit(False).alias("deleted"), "label", "membership"
+        )
+        gone = changed.filter(~F.coalesce(alive, F.lit(False))).select(
+            "point_id",
+            F.lit(True).alias("deleted"),
+            F.lit(None).cast("int").alias("label"),
+            F.lit(None).cast("array<double>").alias("membership"),
+        )
+        self.scored.write(scored.unionByName(gone), batch_id)
+
+    def current_memberships(self) -> DataFrame:
+        latest = latest_per_key(self.scored.read(), ["point_id"])
+        return latest.filter(~F.col("deleted")).select("point_id", "label", "membership")
+
+
+def start_membership_maintainer(
+    spark: SparkSession,
+    source: str,
+    schema: T.StructType,
+    model,
+    dataset_id: int,
+    width: int,
+    out: str,
+    checkpoint: str,
+    files_per_batch: int = 1,
+):
+    """Start keeping memberships current from change files arriving in ``source``."""
+    tables = MembershipMaintainer(spark, out, model, dataset_id, width)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    query = (
+        stream.writeStream.foreachBatch(tables.handle)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    return query, tables
