@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from softcluster.operators.kernels import fuzzy_sums_arrow
 from softcluster.operators.model import Model, ModelSet
+from softcluster.storage import spread
 
 DEFAULT_TOL = 0.7 * 0.7
 DEFAULT_SMOOTHING = 0.001
@@ -186,7 +187,7 @@ def fit_groups(
     if active:
         work = points.select(key, features)
         if not points.is_cached:
-            cached = work.persist(StorageLevel.MEMORY_AND_DISK)
+            cached = spread(work).persist(StorageLevel.MEMORY_AND_DISK)
             work = cached
     try:
         while active:

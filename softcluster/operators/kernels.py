@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from softcluster.functions.vectors import element_sums, trimmed_vector
 from softcluster.operators.model import BROADCAST_LIMIT_BYTES, ModelSet
+from softcluster.storage import spread
 
 # The task code is shipped by value, so executors need NumPy and PyArrow but
 # not this package.
@@ -138,5 +139,5 @@ def smallest_distinct_vectors(df: DataFrame, column: str, n: int) -> list[list[f
     """
     schema = T.StructType([T.StructField("features", T.ArrayType(T.DoubleType()))])
     vectors = df.select(F.col(column).alias("features")).filter(F.col("features").isNotNull())
-    local = vectors.mapInArrow(lambda it: _smallest_distinct(it, n), schema)
+    local = spread(vectors).mapInArrow(lambda it: _smallest_distinct(it, n), schema)
     return [list(r.features) for r in local.distinct().orderBy("features").limit(n).collect()]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from softcluster.operators.scoring import memberships
 from softcluster.plans import runs as R

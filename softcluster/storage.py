@@ -35,3 +35,14 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the session's default parallelism when it has fewer partitions.
+
+    Small inputs often arrive as a handful of file splits; an iterative job
+    that rescans them would then leave most cores idle on every pass.  Large
+    inputs already have more splits than cores and pass through unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
