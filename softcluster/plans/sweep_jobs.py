@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from softcluster.ml import FuzzyCMeans, FuzzyCMeansModel
@@ -62,6 +62,57 @@ def k_sweep_validity(spark: SparkSession, folder: str, dataset_id: int = HOT_DAT
     return spark.createDataFrame(rows, schema)
 
 
+def k_sweep_by_dataset(spark: SparkSession, folder: str, ks=range(2, 9)) -> DataFrame:
+    """The ``k`` sweep of every dataset at once: validity indexes per dataset and ``k``.
+
+    Seeds follow the single-dataset sweep (first distinct vectors in
+    ``point_id`` order), found for all datasets with one aggregate and a
+    per-dataset top-``max(ks)``.  Each (dataset, ``k``) pair is one group of
+    ``fit_groups``, so every pass advances all sweeps in a single job.
+    """
+    schema = (
+        "dataset_id long, k int, iterations int, converged boolean, n_points long, objective double, "
+        "partition_coefficient double, xie_beni double"
+    )
+    points = stage(R.line_points(spark, folder).select("dataset_id", "point_id", "features"), "sweep-points")
+    top = max(ks)
+    firsts = points.groupBy("dataset_id", "features").agg(F.min("point_id").alias("point_id"))
+    w = Window.partitionBy("dataset_id").orderBy("point_id")
+    picked = firsts.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= top).collect()
+    seeds: dict[int, list] = {}
+    for r in sorted(picked, key=lambda r: (r.dataset_id, r._r)):
+        seeds.setdefault(int(r.dataset_id), []).append(tuple(r.features))
+    groups = [(d, k) for d in sorted(seeds) for k in ks if k <= len(seeds[d])]
+    if not groups:
+        return spark.createDataFrame([], schema)
+    params = {g: FitParams(k=k, fuzzifier=2.0, max_iter=30, tol=0.001, smoothing=0.001) for g, (_, k) in enumerate(groups)}
+    initial = ModelSet({g: Model(tuple(seeds[d][:k]), 2.0, 0.001) for g, (d, k) in enumerate(groups)})
+    keys_of: dict[int, list[int]] = {}
+    for g, (d, _) in enumerate(groups):
+        keys_of.setdefault(d, []).append(g)
+    lookup = F.create_map(
+        *[x for d, gs in keys_of.items() for x in (F.lit(d).cast("long"), F.array(*[F.lit(g).cast("long") for g in gs]))]
+    )
+    grouped = points.select(F.explode(lookup[F.col("dataset_id")]).alias("run_id"), "point_id", "features")
+    result = fit_groups(grouped, initial, params)
+    idx = {int(r.run_id): r for r in M.run_indexes(grouped, result.final).collect()}
+    sep = M.min_center_separation(result.final)
+    rows = [
+        (
+            d,
+            k,
+            result.iterations[g],
+            result.converged[g],
+            int(idx[g].n_points),
+            idx[g].objective,
+            idx[g].partition_coefficient,
+            M.xie_beni(idx[g].objective, idx[g].n_points, sep[g]),
+        )
+        for g, (d, k) in enumerate(groups)
+    ]
+    return spark.createDataFrame(rows, schema)
+
+
 def _replicate(points: DataFrame, keys: list) -> DataFrame:
     """The points once per group key (a small literal array, exploded in place)."""
     return points.select(
