@@ -142,6 +142,7 @@ def fit_groups(
     features: str = "features",
     observer: PassObserver | None = None,
     sums: Callable[[DataFrame, ModelSet, str, str], DataFrame] | None = None,
+    cache: bool = True,
 ) -> FitResult:
     """Fit fuzzy c-means for every group of ``initial`` over its rows of ``points``.
 
@@ -150,7 +151,10 @@ def fit_groups(
     Parameters and widths must have been validated (see
     :func:`validate_group`).  ``observer`` gets every pass, and its
     ``completed`` history lets a stopped fit resume after its last finished
-    pass with the same result.
+    pass with the same result.  The rows the passes read are persisted unless
+    ``points`` is cached already or ``cache`` is false; pass ``cache=False``
+    when ``points`` is a cheap projection of a held table (such as points
+    replicated once per group), so that only the base rows are kept.
     """
     sums = sums or fuzzy_sums_arrow
     spark = points.sparkSession
@@ -186,7 +190,7 @@ def fit_groups(
     cached = None
     if active:
         work = points.select(key, features)
-        if not points.is_cached:
+        if cache and not points.is_cached:
             cached = spread(work).persist(StorageLevel.MEMORY_AND_DISK)
             work = cached
     try:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,11 +16,26 @@ from softcluster.operators.scoring import assign_clusters
 from softcluster.plans import runs as R
 from softcluster.plans.tables import table
 from softcluster.sources import lines
-from softcluster.storage import scratch_path, stage
+from softcluster.storage import scratch_path, spread, stage
 
 HOT_DATASET = 310457
 
 
+@contextmanager
+def _held(points: DataFrame):
+    """``points`` persisted for the length of a sweep.
+
+    Sweeps replicate every point once per parameter value; holding the base
+    rows and replicating inside each pass keeps one copy in memory instead of
+    one per value.
+    """
+    held = spread(points).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield held
+    finally:
+        held.unpersist()
+
+
 def _dataset_points(spark: SparkSession, folder: str, dataset_id: int) -> DataFrame:
     pts = R.line_points(spark, folder).filter(F.col("dataset_id") == dataset_id).select("point_id", "features")
     return stage(pts, f"dataset-{dataset_id}")
@@ -44,9 +62,10 @@ def k_sweep_validity(spark: SparkSession, folder: str, dataset_id: int = HOT_DAT
         return spark.createDataFrame([], schema)
     params = {k: FitParams(k=k, fuzzifier=2.0, max_iter=30, tol=0.001, smoothing=0.001) for k in usable}
     initial = ModelSet({k: Model(tuple(tuple(c) for c in seeds[:k]), 2.0, 0.001) for k in usable})
-    grouped = _replicate(points, usable)
-    result = fit_groups(grouped, initial, params)
-    idx = {int(r.run_id): r for r in M.run_indexes(grouped, result.final).collect()}
+    with _held(points) as held:
+        grouped = _replicate(held, usable)
+        result = fit_groups(grouped, initial, params, cache=False)
+        idx = {int(r.run_id): r for r in M.run_indexes(grouped, result.final).collect()}
     sep = M.min_center_separation(result.final)
     rows = [
         (
@@ -93,9 +112,10 @@ def k_sweep_by_dataset(spark: SparkSession, folder: str, ks=range(2, 9)) -> Data
     lookup = F.create_map(
         *[x for d, gs in keys_of.items() for x in (F.lit(d).cast("long"), F.array(*[F.lit(g).cast("long") for g in gs]))]
     )
-    grouped = points.select(F.explode(lookup[F.col("dataset_id")]).alias("run_id"), "point_id", "features")
-    result = fit_groups(grouped, initial, params)
-    idx = {int(r.run_id): r for r in M.run_indexes(grouped, result.final).collect()}
+    with _held(points) as held:
+        grouped = held.select(F.explode(lookup[F.col("dataset_id")]).alias("run_id"), "point_id", "features")
+        result = fit_groups(grouped, initial, params, cache=False)
+        idx = {int(r.run_id): r for r in M.run_indexes(grouped, result.final).collect()}
     sep = M.min_center_separation(result.final)
     rows = [
         (
@@ -133,9 +153,10 @@ def fuzzifier_sweep(spark: SparkSession, folder: str, run_id: int = 502, ms=(1.5
     initial = ModelSet(
         {i: Model(tuple(tuple(c) for c in prepared.initial[run_id]), float(ms[i]), base.smoothing) for i in keys}
     )
-    grouped = _replicate(points, keys)
-    result = fit_groups(grouped, initial, params)
-    idx = {int(r.run_id): r for r in M.run_indexes(grouped, result.final).collect()}
+    with _held(points) as held:
+        grouped = _replicate(held, keys)
+        result = fit_groups(grouped, initial, params, cache=False)
+        idx = {int(r.run_id): r for r in M.run_indexes(grouped, result.final).collect()}
     rows = [
         (float(ms[i]), result.iterations[i], result.converged[i], idx[i].objective, idx[i].partition_coefficient, result.moves(i))
         for i in keys

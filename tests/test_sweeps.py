@@ -56,3 +56,19 @@ def test_k_sweep_by_dataset_agrees_with_single_dataset_sweep(spark, sf01):
         assert (r.iterations, r.converged) == (e.iterations, e.converged)
         assert r.objective == pytest.approx(e.objective, rel=1e-9)
         assert r.xie_beni == pytest.approx(e.xie_beni, rel=1e-9)
+
+
+def test_fuzzifier_sweep_matches_numpy(spark, sf01):
+    prepared = R.prepare(spark, sf01, R.only(502))
+    p = prepared.runs[502].params
+    rows = prepared.points.filter("run_id = 502").orderBy("point_id").collect()
+    x = np.array([r.features for r in rows], dtype=float)
+    got = {r.m: r for r in sweep_jobs.fuzzifier_sweep(spark, sf01).collect()}
+    assert set(got) == {1.5, 2.0, 3.0, 5.0, 10.0}
+    for m, row in got.items():
+        centers, iterations, converged, _ = numpy_fcm.fit(x, prepared.initial[502], m, p.max_iter, p.tol, p.smoothing)
+        u = numpy_fcm.memberships(x, centers, m, p.smoothing)
+        sq = ((x[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
+        assert (row.iterations, row.converged) == (iterations, converged)
+        assert row.objective == pytest.approx(float((u**m * sq).sum()), rel=1e-6, abs=1e-9)
+        assert row.partition_coefficient == pytest.approx(float((u**2).sum(axis=1).mean()), rel=1e-9)
