@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from softcluster.llm.components import connected_components
 
 LEADER_ROUNDS = 2
+#: Rows of a few numbers each that may be sent to every task: some tens of MB.
+BROADCAST_ROWS = 300_000
 
 
 def _anew(key: str) -> Column:
@@ -17,10 +19,22 @@ def _anew(key: str) -> Column:
     return F.col(key).bitwiseXOR(F.lit(0)).alias(key)
 
 
+def join_small(large: DataFrame, small: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Joins ``large`` with a table that is mostly small, and sends it to all tasks if it is.
+
+    ``small`` is counted first.  With more than ``BROADCAST_ROWS`` rows both
+    sides are shuffled, and a very common key may be split.
+    """
+    small = small.checkpoint()
+    if small.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+        return large.join(F.broadcast(small), keys, how)
+    return large.join(small.select(*[c if c != keys[0] else _anew(c) for c in small.columns]), keys, how)
+
+
 def shared_buckets(buckets: DataFrame) -> DataFrame:
     """The rows of ``buckets`` (bucket, id) whose bucket holds several ids."""
     several = buckets.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    return buckets.join(several.select(_anew("bucket")), "bucket", "left_semi")
+    return join_small(buckets, several.select("bucket"), ["bucket"], "left_semi")
 
 
 def link_buckets(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame], leader_rounds: int = LEADER_ROUNDS) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from softcluster.llm.linking import link_buckets, shared_buckets
+from softcluster.llm.linking import join_small, link_buckets, shared_buckets
 from softcluster.llm.scan import scan_texts
 from softcluster.llm.words import MULTIPLIER, STEP, Block, find_words, mix, shingles
 
@@ -147,7 +147,8 @@ def group_near_documents(
         return None, [[hashes[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]]
 
     wanted = buckets.select(F.col("id").alias("doc_id")).distinct()
-    sequences = scan_texts(documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi"), sequence, "shingles binary").checkpoint()
+    texts = join_small(documents.select("doc_id", "text"), wanted, ["doc_id"], "left_semi")
+    sequences = scan_texts(texts, sequence, "shingles binary").checkpoint()
     left = sequences.select(F.col("doc_id").cast("long").alias("a"), F.col("shingles").alias("of_a"))
     right = sequences.select(F.col("doc_id").cast("long").alias("b"), F.col("shingles").alias("of_b"))
 

@@ -1,4 +1,4 @@
-"""Passages that repeat across documents, by MinHash banding of their sentences."""
+"""Passages that repeat across documents, by MinHash banding of short paragraphs."""
 
 from __future__ import annotations
 
@@ -6,38 +6,40 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from softcluster.llm.linking import link_buckets, shared_buckets
+from softcluster.llm.linking import join_small, link_buckets, shared_buckets
 from softcluster.llm.scan import scan_texts
 from softcluster.llm.words import MULTIPLIER, STEP, Block, chain, find_words, mix
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-#: Sentences of fewer words are no evidence; they join a passage that surrounds them.
-MIN_SENTENCE_WORDS = 8
-#: A longer sentence, as in text without punctuation, is cut at words that a hash selects.
-MAX_SENTENCE_WORDS = 40
-MIN_PASSAGE_WORDS = 25
-#: Bands of one minimum hash each: two sentences of similarity s share one with probability 1 - (1 - s) ** BANDS.
-BANDS = 3
-IS_END = np.zeros(256, dtype=bool)
-IS_END[[ord(c) for c in ".!?\n"]] = True
-
-
-def find_sentences(block: Block, min_words: int, max_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text, first and end word (in the block) of each sentence of ``min_words``; and the hashes of all words."""
+#: A paragraph begins at a word whose hash is the lowest among so many on either side.
+REACH = 5
+MIN_PASSAGE_WORDS = 12
+#: Bands of one minimum hash each: two paragraphs of similarity s share one with probability 1 - (1 - s) ** BANDS.
+BANDS = 2
+
+
+def find_paragraphs(block: Block, reach: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first and end word of each paragraph; the text's first word; and the hashes of all words.
+
+    Borders depend on nearby words alone, never on punctuation or line breaks.
+    So a passage has the same paragraphs inside wherever it stands.
+    """
     words = find_words(block)
     n = len(words.hashes)
     text = np.repeat(np.arange(len(block)), words.counts())
-    marks = np.concatenate([[0], np.cumsum(IS_END[block.data])])[words.starts]
+    value = mix(words.hashes * MULTIPLIER + np.append(words.hashes[1:], np.zeros(min(n, 1), np.uint64)))
     new = np.ones(n, dtype=bool)
-    new[1:] = (marks[1:] != marks[:-1]) | (text[1:] != text[:-1])
-    first = np.flatnonzero(new)
-    long = np.diff(np.append(first, n)) > max_words
-    new |= np.repeat(long, np.diff(np.append(first, n))) & (words.hashes % np.uint64(16) == 0)
+    for step in range(1, min(reach, n - 1) + 1):
+        apart = text[step:] != text[:-step]
+        new[:-step] &= apart | (value[:-step] < value[step:])
+        new[step:] &= apart | (value[step:] < value[:-step])
+    new[words.offsets[:-1][words.counts() > 0]] = True
     first = np.flatnonzero(new)
-    end = np.append(first, n)[1:]
+    end = np.append(first[1:], n) if n else first
     keep = end - first >= min_words
-    return text[first[keep]], first[keep], end[keep], words.hashes
+    text = text[first[keep]]
+    return text, first[keep], end[keep], words.offsets[text], words.hashes
 
 
 def _ranges(values: np.ndarray, reduce: np.ufunc, first: np.ndarray, end: np.ndarray) -> np.ndarray:
@@ -46,31 +48,42 @@ def _ranges(values: np.ndarray, reduce: np.ufunc, first: np.ndarray, end: np.nda
     return reduce.reduceat(padded, np.stack([first, end], axis=1).ravel())[::2]
 
 
-def _sketch(width: int, bands: int, min_words: int, max_words: int):
+def _bands(width: int, bands: int, reach: int):
     turns = mix(np.arange(1, bands + 1, dtype=np.uint64) * MULTIPLIER)
 
     def rows(block: Block) -> tuple[np.ndarray, list]:
-        text, first, end, hashes = find_sentences(block, min_words, max_words)
-        if not len(text):
-            empty = np.zeros(0, np.int64)
-            return text, [empty, empty, empty, []]
-        start = np.zeros(len(hashes), dtype=np.uint64)
-        start[first] = first.astype(np.uint64)
-        place = np.arange(len(hashes), dtype=np.uint64) - np.maximum.accumulate(start)
-        content = mix(_ranges(mix(hashes + place * STEP), np.add, first, end) + (end - first).astype(np.uint64))
+        _, first, end, _, hashes = find_paragraphs(block, reach, width)
+        if not len(first):
+            return first, [first, first]
         runs = chain(hashes, width)
         lows = [_ranges(mix(runs ^ turn), np.minimum, first, end - width + 1) + turn for turn in turns]
-        offset = np.searchsorted(np.repeat(np.arange(len(block)), find_words(block).counts()), text)
-        return text, [first - offset, end - offset, content.view(np.int64), list(np.stack(lows, axis=1).view(np.int64))]
+        pairs = np.unique(np.stack([np.concatenate(lows), np.tile(_contents(first, end, hashes), bands)]), axis=1)
+        return pairs[0], [pairs[0].view(np.int64), pairs[1].view(np.int64)]
+
+    return rows
+
+
+def _contents(first: np.ndarray, end: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """A hash of all words of each paragraph in their order."""
+    start = np.zeros(len(hashes), dtype=np.uint64)
+    start[first] = first.astype(np.uint64)
+    place = np.arange(len(hashes), dtype=np.uint64) - np.maximum.accumulate(start)
+    return mix(_ranges(mix(hashes + place * STEP), np.add, first, end) + (end - first).astype(np.uint64))
+
+
+def _places(width: int, reach: int):
+    def rows(block: Block) -> tuple[np.ndarray, list]:
+        text, first, end, offset, hashes = find_paragraphs(block, reach, width)
+        content = _contents(first, end, hashes) if len(first) else np.zeros(0, np.uint64)
+        return text, [first - offset, end - offset, content.view(np.int64)]
 
     return rows
 
 
-def _shingle_sets(width: int, min_words: int, max_words: int):
+def _shingle_sets(width: int, reach: int):
     def rows(block: Block) -> tuple[np.ndarray, list]:
-        text, first, end, hashes = find_sentences(block, min_words, max_words)
+        text, first, end, offset, hashes = find_paragraphs(block, reach, width)
         runs = chain(hashes, width).view(np.int64)
-        offset = np.searchsorted(np.repeat(np.arange(len(block)), find_words(block).counts()), text)
         return text, [first - offset, [runs[a : b - width + 1] for a, b in zip(first, end)]]
 
     return rows
@@ -81,35 +94,43 @@ def find_repeated_passages(
     width: int = SHINGLE_WORDS,
     min_similarity: float = MIN_SIMILARITY,
     bands: int = BANDS,
-    min_sentence_words: int = MIN_SENTENCE_WORDS,
-    max_sentence_words: int = MAX_SENTENCE_WORDS,
+    reach: int = REACH,
     min_passage_words: int = MIN_PASSAGE_WORDS,
 ) -> DataFrame:
-    """Passages of at least ``min_passage_words`` that stand in several places of ``documents`` (doc_id, text).
+    """Passages of at least ``min_passage_words`` that several of ``documents`` (doc_id, text) hold.
 
     Returns one row per place: ``doc_id``, ``first_word`` and ``end_word``
     (counted in words from 0), ``first_doc_id`` (smallest document with a
-    sentence of the passage) and ``kept`` (true where the passage stays: it is
-    the first of its copies).  Documents without repeats have no row.  Null and
+    paragraph of the passage) and ``kept`` (true where the passage stays: it is
+    the first of its copies).  Documents without such passages have no row.  Null and
     empty texts, and rows without ``doc_id``, hold no passages.
 
-    Every sentence has MinHash bands over its five-word shingles.  Sentences of
-    equal words are one item; items that share a band are verified by the exact
-    Jaccard similarity of their shingles.  Components of similar items are the
-    classes in which all places but the first are removed.  Neighbouring
-    sentences that are removed, or kept, make one passage.
+    Texts are cut into short paragraphs (:func:`find_paragraphs`), each with
+    MinHash bands over its five-word shingles.  Paragraphs of equal words are
+    one item; items that share a band are verified by the exact Jaccard
+    similarity of their shingles.  Components of similar items are the classes
+    in which all places but the first are removed.  Neighbouring paragraphs
+    that are removed, or kept, make one passage.
     """
     known = documents.where(F.col("doc_id").isNotNull())
-    sketch = _sketch(width, bands, min_sentence_words, max_sentence_words)
-    places = scan_texts(known, sketch, "first long, end long, content long, lows array<long>").checkpoint()
-    bucket = F.explode("lows").alias("bucket")
-    buckets = shared_buckets(places.select(bucket, F.col("content").alias("id")).distinct()).checkpoint()
-
-    wanted = places.join(buckets.select(F.col("id").alias("content")).distinct(), "content", "left_semi")
-    examples = wanted.groupBy("content").agg(F.min(F.struct("doc_id", "first")).alias("at")).select("content", "at.*").checkpoint()
-    texts = known.select("doc_id", "text").join(examples.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = scan_texts(texts, _shingle_sets(width, min_sentence_words, max_sentence_words), "first long, shingles array<long>")
-    items = sets.join(examples, ["doc_id", "first"]).select("content", F.array_distinct("shingles").alias("shingles")).checkpoint()
+    buckets = shared_buckets(scan_texts(known, _bands(width, bands, reach), "bucket long, id long", keys=())).distinct().checkpoint()
+    places = scan_texts(known, _places(width, reach), "first long, end long, content long").checkpoint()
+
+    near = buckets.select(F.col("id").alias("content")).distinct().checkpoint()
+    examples = (
+        join_small(places, near, ["content"], "left_semi")
+        .groupBy("content")
+        .agg(F.min(F.struct("doc_id", "first")).alias("at"))
+        .select("content", "at.*")
+        .checkpoint()
+    )
+    texts = join_small(known.select("doc_id", "text"), examples.select("doc_id").distinct(), ["doc_id"], "left_semi")
+    sets = scan_texts(texts, _shingle_sets(width, reach), "first long, shingles array<long>")
+    items = (
+        join_small(sets, examples, ["doc_id", "first"])
+        .select("content", F.array_distinct("shingles").alias("shingles"))
+        .checkpoint()
+    )
 
     def verify(pairs: DataFrame) -> DataFrame:
         left = items.select(F.col("content").alias("a"), F.col("shingles").alias("of_a"))
@@ -120,21 +141,26 @@ def find_repeated_passages(
 
     linked = link_buckets(buckets, verify)
     place = F.struct("doc_id", "first")
-    contents = places.groupBy("content").agg(F.count("*").alias("n"), F.min(place).alias("lead"))
+    contents = places.groupBy("content").agg(F.count("*").alias("n"), F.min(place).alias("lead"), F.max("doc_id").alias("last"))
     classes = (
         contents.join(linked.withColumnRenamed("id", "content"), "content", "left")
         .where("n > 1 or component is not null")
         .withColumn("component", F.coalesce("component", "content"))
         .checkpoint()
     )
-    leads = classes.groupBy("component").agg(F.min("lead").alias("lead"))
+    leads = (
+        classes.groupBy("component")
+        .agg(F.min("lead").alias("lead"), F.max("last").alias("last"))
+        .where(F.col("lead.doc_id") < F.col("last"))
+        .drop("last")
+    )
     repeated = classes.select("content", "component").join(leads, "component").select("content", "lead").checkpoint()
-    sentences = places.select("doc_id", "first", "end", "content").join(repeated, "content").withColumn("kept", place == F.col("lead"))
+    found = join_small(places, repeated, ["content"]).withColumn("kept", place == F.col("lead"))
     in_order = Window.partitionBy("doc_id").orderBy("first")
     gap = F.col("first") - F.lag("end").over(in_order)
-    new = F.coalesce((gap >= min_sentence_words) | (F.col("kept") != F.lag("kept").over(in_order)), F.lit(True))
+    new = F.coalesce((gap > 0) | (F.col("kept") != F.lag("kept").over(in_order)), F.lit(True))
     return (
-        sentences.withColumn("new", new.cast("int"))
+        found.withColumn("new", new.cast("int"))
         .withColumn("passage", F.sum("new").over(in_order))
         .groupBy("doc_id", "passage")
         .agg(F.min("first").alias("first_word"), F.max("end").alias("end_word"), F.min("lead.doc_id").alias("first_doc_id"), F.first("kept").alias("kept"))
