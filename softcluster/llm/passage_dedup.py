@@ -15,8 +15,10 @@ MIN_SIMILARITY = 0.8
 #: A paragraph begins at a word whose hash is the lowest among so many on either side.
 REACH = 5
 MIN_PASSAGE_WORDS = 12
-#: Bands of one minimum hash each: two paragraphs of similarity s share one with probability 1 - (1 - s) ** BANDS.
-BANDS = 2
+#: Two paragraphs of similarity s share a band with probability 1 - (1 - s ** BAND_ROWS) ** BANDS:
+#: 0.98 at 0.9 and 0.88 at 0.8, but 0.02 at 0.2, where variants of one sentence lie.
+BANDS = 3
+BAND_ROWS = 3
 
 
 def find_paragraphs(block: Block, reach: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -48,15 +50,20 @@ def _ranges(values: np.ndarray, reduce: np.ufunc, first: np.ndarray, end: np.nda
     return reduce.reduceat(padded, np.stack([first, end], axis=1).ravel())[::2]
 
 
-def _bands(width: int, bands: int, reach: int):
-    turns = mix(np.arange(1, bands + 1, dtype=np.uint64) * MULTIPLIER)
+def _bands(width: int, bands: int, band_rows: int, reach: int):
+    turns = mix(np.arange(1, bands * band_rows + 1, dtype=np.uint64) * MULTIPLIER) | np.uint64(1)
 
     def rows(block: Block) -> tuple[np.ndarray, list]:
         _, first, end, _, hashes = find_paragraphs(block, reach, width)
         if not len(first):
             return first, [first, first]
         runs = chain(hashes, width)
-        lows = [_ranges(mix(runs ^ turn), np.minimum, first, end - width + 1) + turn for turn in turns]
+        lows = []
+        for band in turns.reshape(bands, band_rows):
+            low = np.full(len(first), band[0])
+            for turn in band:
+                low = low * MULTIPLIER + _ranges(runs * turn, np.minimum, first, end - width + 1)
+            lows.append(mix(low))
         pairs = np.unique(np.stack([np.concatenate(lows), np.tile(_contents(first, end, hashes), bands)]), axis=1)
         return pairs[0], [pairs[0].view(np.int64), pairs[1].view(np.int64)]
 
@@ -94,6 +101,7 @@ def find_repeated_passages(
     width: int = SHINGLE_WORDS,
     min_similarity: float = MIN_SIMILARITY,
     bands: int = BANDS,
+    band_rows: int = BAND_ROWS,
     reach: int = REACH,
     min_passage_words: int = MIN_PASSAGE_WORDS,
 ) -> DataFrame:
@@ -113,7 +121,7 @@ def find_repeated_passages(
     that are removed, or kept, make one passage.
     """
     known = documents.where(F.col("doc_id").isNotNull())
-    buckets = shared_buckets(scan_texts(known, _bands(width, bands, reach), "bucket long, id long", keys=())).distinct().checkpoint()
+    buckets = shared_buckets(scan_texts(known, _bands(width, bands, band_rows, reach), "bucket long, id long", keys=())).distinct().checkpoint()
     places = scan_texts(known, _places(width, reach), "first long, end long, content long").checkpoint()
 
     near = buckets.select(F.col("id").alias("content")).distinct().checkpoint()
