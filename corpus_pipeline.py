@@ -9,6 +9,7 @@ from softcluster.llm.decontamination import find_benchmark_passages
 from softcluster.llm.jobs import read
 from softcluster.llm.language import identify_language, train_language_model
 from softcluster.llm.line_dedup import drop_shared_lines
+from softcluster.llm.linking import join_small
 from softcluster.llm.mixing import mix_sources
 from softcluster.llm.near_dedup import drop_near_documents
 from softcluster.storage import scratch_path
@@ -16,7 +17,7 @@ from softcluster.storage import scratch_path
 
 def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
     """``docs`` but for those whose ``doc_id`` is in ``gone``; rows without one stay."""
-    kept = docs.join(gone.select("doc_id").distinct(), "doc_id", "left_anti")
+    kept = join_small(docs, gone.select("doc_id").distinct(), ["doc_id"], "left_anti")
     return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 

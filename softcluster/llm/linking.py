@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from itertools import combinations, product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from softcluster.llm.components import connected_components
 
+#: Tells whether two contents are similar.
+Similar = Callable[[np.ndarray, np.ndarray], bool]
 LEADER_ROUNDS = 2
+PART_ROWS = 200
 #: Rows of a few numbers each that may be sent to every task: some tens of MB.
 BROADCAST_ROWS = 300_000
 
@@ -37,15 +43,87 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
     return join_small(buckets, several.select("bucket"), ["bucket"], "left_semi")
 
 
-def link_buckets(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame], leader_rounds: int = LEADER_ROUNDS) -> DataFrame:
+def _similar_pairs(similar: Similar):
+    """Keeps the pairs (a, b, of_a, of_b) whose contents are similar."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            left, right = (c.to_pylist() for c in batch.columns[2:])
+            keep = [similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(left, right)]
+            yield batch.select([0, 1]).filter(pa.array(keep, type=pa.bool_()))
+
+    return run
+
+
+def _links_within(ids: list, components: list, low_side: list, whole: bool, contents: list, similar: Similar) -> Iterator[tuple[int, int]]:
+    """Links that join the components of one group; ids already joined are not compared again."""
+    joined = {c: c for c in components}
+
+    def top(c: int) -> int:
+        while joined[c] != c:
+            joined[c] = c = joined[joined[c]]
+        return c
+
+    members: dict[int, list[int]] = {}
+    for i, component in enumerate(components):
+        members.setdefault(component, []).append(i)
+    for first, second in combinations(members, 2):
+        if top(first) == top(second):
+            continue
+        for i, j in product(members[first], members[second]):
+            if (whole or low_side[i] != low_side[j]) and similar(contents[i], contents[j]):
+                joined[top(first)] = top(second)
+                yield ids[i], ids[j]
+                break
+
+
+def _compare_groups(similar: Similar):
+    """Streams rows sorted by (bucket, low, high), and compares those of each group."""
+
+    def links(rows: pa.Table) -> Iterator[tuple[int, int]]:
+        key = [rows[c].to_numpy() for c in ("bucket", "low", "high")]
+        new = np.flatnonzero(np.any([k[1:] != k[:-1] for k in key], axis=0)) + 1
+        for a, b in zip([0, *new], [*new, rows.num_rows]):
+            own = rows.slice(a, b - a)
+            contents = [np.frombuffer(x, np.uint64) for x in own["content"].to_pylist()]
+            low = own["low"][0].as_py()
+            side = [part == low for part in own["part"].to_pylist()]
+            yield from _links_within(own["id"].to_pylist(), own["component"].to_pylist(), side, low == own["high"][0].as_py(), contents, similar)
+
+    def out(found: Iterator[tuple[int, int]]) -> pa.RecordBatch:
+        pairs = list(found)
+        return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], type=pa.int64()) for k in (0, 1)], names=["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if rest is None else pa.concat_tables([rest, rows])
+            last = [rows[c].to_numpy() for c in ("bucket", "low", "high")]
+            done = np.flatnonzero(np.any([k != k[-1] for k in last], axis=0)) if rows.num_rows else []
+            cut = int(done[-1]) + 1 if len(done) else 0
+            if cut:
+                yield out(links(rows.slice(0, cut)))
+            rest = rows.slice(cut)
+        if rest is not None and rest.num_rows:
+            yield out(links(rest))
+
+    return run
+
+
+def link_buckets(buckets: DataFrame, contents: DataFrame, similar: Similar, leader_rounds: int = LEADER_ROUNDS) -> DataFrame:
     """``id`` and ``component`` of all ids linked, directly or through others, by similar pairs within buckets.
 
-    ``buckets`` (bucket, id) has distinct rows; ``verify`` takes pairs (a, b)
-    and returns the similar ones.  In each of the first rounds a bucket's ids
-    are compared with one leader, which joins a group of any size by as many
-    pairs as it has members.  The last round compares all ids that still lie
-    in different components of a common bucket.  After that no pair that
-    shares a bucket is both similar and apart.
+    ``buckets`` (bucket, id) has distinct rows; ``contents`` (id, content) holds
+    64-bit values of each id, which ``similar`` compares.  In each of the first
+    rounds a bucket's ids are compared with one leader, which joins a group of
+    any size by as many pairs as it has members.  The last round compares all
+    ids that still lie in different components of a common bucket.  After that
+    no pair that shares a bucket is both similar and apart.
+
+    For the last round a bucket is split into parts of about ``PART_ROWS`` ids,
+    and each pair of parts is compared in one place.  Only links that join two
+    components leave the task.
     """
     components = links = None
     for turn in range(leader_rounds + 1):
@@ -53,25 +131,36 @@ def link_buckets(buckets: DataFrame, verify: Callable[[DataFrame], DataFrame], l
             named = buckets.withColumn("component", F.col("id"))
         else:
             named = buckets.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        lead = F.min(F.struct(F.xxhash64("id", F.lit(turn)) if turn else F.lit(0), "id", "component")).alias("lead")
         mixed = (
             named.groupBy("bucket")
-            .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.struct(F.xxhash64("id", F.lit(turn)) if turn else F.lit(0), "id", "component")).alias("lead"))
+            .agg(F.min("component").alias("low"), F.max("component").alias("high"), lead, F.count("*").alias("n"))
             .where("low < high")
-            .select(_anew("bucket"), F.col("lead.id").alias("leader"), F.col("lead.component").alias("of"))
+            .select("bucket", F.col("lead.id").alias("leader"), F.col("lead.component").alias("of"), F.ceil(F.col("n") / PART_ROWS).cast("int").alias("parts"))
         )
-        apart = named.join(mixed, "bucket")
+        apart = join_small(named, mixed, ["bucket"])
         if turn < leader_rounds:
-            pairs = apart.where("component != of").select(F.col("leader").alias("x"), F.col("id").alias("y"))
+            pairs = (
+                apart.where("component != of")
+                .select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b"))
+                .distinct()
+                .join(contents.select(F.col("id").alias("a"), F.col("content").alias("of_a")), "a")
+                .join(contents.select(F.col("id").alias("b"), F.col("content").alias("of_b")), "b")
+                .select("a", "b", "of_a", "of_b")
+            )
+            found = pairs.mapInArrow(_similar_pairs(similar), "a long, b long").checkpoint()
         else:
-            rows = apart.select("bucket", "component", "id").checkpoint()
-            groups = rows.select("bucket", "component").distinct()
-            other = groups.withColumnRenamed("component", "second")
-            couples = groups.withColumnRenamed("component", "first").join(other, "bucket").where("first < second")
-            left = rows.select("bucket", F.col("component").alias("first"), F.col("id").alias("x"))
-            right = rows.select("bucket", F.col("component").alias("second"), F.col("id").alias("y"))
-            pairs = couples.join(left, ["bucket", "first"]).join(right, ["bucket", "second"]).select("x", "y")
-        pairs = pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
-        found = verify(pairs).select("a", "b").checkpoint()
+            key = ["bucket", "low", "high"]
+            found = (
+                apart.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+                .join(contents, "id")
+                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+                .select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "component", "id", "content")
+                .repartition(*key)
+                .sortWithinPartitions(*key, "id")
+                .mapInArrow(_compare_groups(similar), "a long, b long")
+                .checkpoint()
+            )
         links = found if links is None else links.unionByName(found)
         if turn == 0 or not found.isEmpty():
             components = connected_components(links)

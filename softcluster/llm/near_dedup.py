@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +14,11 @@ from softcluster.llm.words import MULTIPLIER, STEP, Block, find_words, mix, shin
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-#: Sketches per document, and shingles in each.
-SKETCHES = 16
-SKETCH_SHINGLES = 4
+#: Sketches per document, and shingles in each.  Documents of similarity 0.8 share a
+#: sketch with probability 0.998; those that share a third of their text, as a common
+#: passage makes them, with 0.03.
+SKETCHES = 20
+SKETCH_SHINGLES = 6
 #: Smallest hashes of a document that the sketches are drawn from.
 POOL = 96
 
@@ -91,20 +91,6 @@ def aligned(a: np.ndarray, b: np.ndarray, min_similarity: float) -> int:
     return len(ends)
 
 
-def _align(min_similarity: float):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = batch.column(2), batch.column(3)
-            keep = np.zeros(batch.num_rows, dtype=bool)
-            for row in range(batch.num_rows):
-                a, b = (np.frombuffer(c[row].as_buffer(), dtype=np.uint64) for c in (left, right))
-                common = aligned(a, b, min_similarity)
-                keep[row] = common >= min_similarity * (len(a) + len(b) - common) - 1e-9 and common > 0
-            yield batch.select([0, 1]).filter(pa.array(keep))
-
-    return run
-
-
 def group_near_documents(
     documents: DataFrame,
     width: int = SHINGLE_WORDS,
@@ -149,14 +135,13 @@ def group_near_documents(
     wanted = buckets.select(F.col("id").alias("doc_id")).distinct()
     texts = join_small(documents.select("doc_id", "text"), wanted, ["doc_id"], "left_semi")
     sequences = scan_texts(texts, sequence, "shingles binary").checkpoint()
-    left = sequences.select(F.col("doc_id").cast("long").alias("a"), F.col("shingles").alias("of_a"))
-    right = sequences.select(F.col("doc_id").cast("long").alias("b"), F.col("shingles").alias("of_b"))
+    contents = sequences.select(F.col("doc_id").cast("long").alias("id"), F.col("shingles").alias("content"))
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b")
-        return both.mapInArrow(_align(min_similarity), "a long, b long")
+    def similar(a: np.ndarray, b: np.ndarray) -> bool:
+        common = aligned(a, b, min_similarity)
+        return 0 < common >= min_similarity * (len(a) + len(b) - common) - 1e-9
 
-    groups = items.join(link_buckets(buckets, verify), "id", "left").select("content", "n_words", F.coalesce("component", "id").alias("group"))
+    groups = items.join(link_buckets(buckets, contents, similar), "id", "left").select("content", "n_words", F.coalesce("component", "id").alias("group"))
     grouped = made.join(groups, ["content", "n_words"], "left")
     named = grouped.select("doc_id", F.coalesce("group", F.col("doc_id").cast("long")).alias("group_id"), "n_words")
     alone = documents.where(F.col("doc_id").isNull()).select("doc_id", F.lit(None).cast("long").alias("group_id"), F.lit(None).cast("long").alias("n_words"))
@@ -166,4 +151,4 @@ def group_near_documents(
 def drop_near_documents(documents: DataFrame, **settings) -> DataFrame:
     """``documents`` with one document of each group of :func:`group_near_documents`."""
     gone = group_near_documents(documents, **settings).where("not kept").select("doc_id").distinct()
-    return documents.join(gone, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])
+    return join_small(documents, gone, ["doc_id"], "left_anti").select(*[F.col(f"`{c}`") for c in documents.columns])

@@ -90,8 +90,8 @@ def _places(width: int, reach: int):
 def _shingle_sets(width: int, reach: int):
     def rows(block: Block) -> tuple[np.ndarray, list]:
         text, first, end, offset, hashes = find_paragraphs(block, reach, width)
-        runs = chain(hashes, width).view(np.int64)
-        return text, [first - offset, [runs[a : b - width + 1] for a, b in zip(first, end)]]
+        runs = chain(hashes, width)
+        return text, [first - offset, [np.unique(runs[a : b - width + 1]).tobytes() for a, b in zip(first, end)]]
 
     return rows
 
@@ -133,21 +133,18 @@ def find_repeated_passages(
         .checkpoint()
     )
     texts = join_small(known.select("doc_id", "text"), examples.select("doc_id").distinct(), ["doc_id"], "left_semi")
-    sets = scan_texts(texts, _shingle_sets(width, reach), "first long, shingles array<long>")
+    sets = scan_texts(texts, _shingle_sets(width, reach), "first long, shingles binary")
     items = (
         join_small(sets, examples, ["doc_id", "first"])
-        .select("content", F.array_distinct("shingles").alias("shingles"))
+        .select(F.col("content").alias("id"), F.col("shingles").alias("content"))
         .checkpoint()
     )
 
-    def verify(pairs: DataFrame) -> DataFrame:
-        left = items.select(F.col("content").alias("a"), F.col("shingles").alias("of_a"))
-        right = items.select(F.col("content").alias("b"), F.col("shingles").alias("of_b"))
-        common = F.size(F.array_intersect("of_a", "of_b"))
-        both = pairs.join(left, "a").join(right, "b")
-        return both.where(common >= min_similarity * (F.size("of_a") + F.size("of_b") - common))
+    def similar(a: np.ndarray, b: np.ndarray) -> bool:
+        common = len(np.intersect1d(a, b, assume_unique=True))
+        return common >= min_similarity * (len(a) + len(b) - common)
 
-    linked = link_buckets(buckets, verify)
+    linked = link_buckets(buckets, items, similar)
     place = F.struct("doc_id", "first")
     contents = places.groupBy("content").agg(F.count("*").alias("n"), F.min(place).alias("lead"), F.max("doc_id").alias("last"))
     classes = (
