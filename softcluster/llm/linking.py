@@ -15,7 +15,7 @@ from softcluster.llm.components import connected_components
 #: Tells whether two contents are similar.
 Similar = Callable[[np.ndarray, np.ndarray], bool]
 LEADER_ROUNDS = 2
-PART_ROWS = 200
+PART_ROWS = 1_000
 #: Rows of a few numbers each that may be sent to every task: some tens of MB.
 BROADCAST_ROWS = 300_000
 
@@ -49,7 +49,7 @@ def _similar_pairs(similar: Similar):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             left, right = (c.to_pylist() for c in batch.columns[2:])
-            keep = [similar(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)) for x, y in zip(left, right)]
+            keep = [similar(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) for x, y in zip(left, right)]
             yield batch.select([0, 1]).filter(pa.array(keep, type=pa.bool_()))
 
     return run
@@ -85,7 +85,7 @@ def _compare_groups(similar: Similar):
         new = np.flatnonzero(np.any([k[1:] != k[:-1] for k in key], axis=0)) + 1
         for a, b in zip([0, *new], [*new, rows.num_rows]):
             own = rows.slice(a, b - a)
-            contents = [np.frombuffer(x, np.uint64) for x in own["content"].to_pylist()]
+            contents = [np.frombuffer(x, np.uint32) for x in own["content"].to_pylist()]
             low = own["low"][0].as_py()
             side = [part == low for part in own["part"].to_pylist()]
             yield from _links_within(own["id"].to_pylist(), own["component"].to_pylist(), side, low == own["high"][0].as_py(), contents, similar)
@@ -115,7 +115,7 @@ def link_buckets(buckets: DataFrame, contents: DataFrame, similar: Similar, lead
     """``id`` and ``component`` of all ids linked, directly or through others, by similar pairs within buckets.
 
     ``buckets`` (bucket, id) has distinct rows; ``contents`` (id, content) holds
-    64-bit values of each id, which ``similar`` compares.  In each of the first
+    32-bit values of each id, which ``similar`` compares.  In each of the first
     rounds a bucket's ids are compared with one leader, which joins a group of
     any size by as many pairs as it has members.  The last round compares all
     ids that still lie in different components of a common bucket.  After that

@@ -130,7 +130,8 @@ def group_near_documents(
 
     def sequence(block: Block) -> tuple[None, list]:
         hashes, offsets, _ = labelled_shingles(block, width)
-        return None, [[hashes[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]]
+        short = hashes.astype(np.uint32)
+        return None, [[short[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]]
 
     wanted = buckets.select(F.col("id").alias("doc_id")).distinct()
     texts = join_small(documents.select("doc_id", "text"), wanted, ["doc_id"], "left_semi")

@@ -90,7 +90,7 @@ def _places(width: int, reach: int):
 def _shingle_sets(width: int, reach: int):
     def rows(block: Block) -> tuple[np.ndarray, list]:
         text, first, end, offset, hashes = find_paragraphs(block, reach, width)
-        runs = chain(hashes, width)
+        runs = chain(hashes, width).astype(np.uint32)
         return text, [first - offset, [np.unique(runs[a : b - width + 1]).tobytes() for a, b in zip(first, end)]]
 
     return rows
