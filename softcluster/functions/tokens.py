@@ -23,11 +23,13 @@ from pyspark.sql import functions as F
 
 from softcluster.functions.binding import let
 
+# All patterns end with \z: a dollar sign would also match before a final line break.
+
 # Tokens that read as 0.0 before any number parsing: ASCII letters, optional final dot.
-LETTERS_PATTERN = r"^[a-zA-Z]+\.?$"
+LETTERS_PATTERN = r"^[a-zA-Z]+\.?\z"
 
 # Characters Java's String.trim removes: everything up to and including U+0020.
-TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+$"
+TRIM_PATTERN = r"^[\x00-\x20]+|[\x00-\x20]+\z"
 
 # Java's floating-point literal grammar (Double.valueOf), after trimming:
 # optional sign; NaN, Infinity, a decimal literal or a hexadecimal literal with
@@ -37,7 +39,7 @@ JAVA_DOUBLE_PATTERN = (
     r"([0-9]+\.?[0-9]*([eE][+-]?[0-9]+)?"
     r"|\.[0-9]+([eE][+-]?[0-9]+)?"
     r"|(0[xX][0-9a-fA-F]+\.?|0[xX][0-9a-fA-F]*\.[0-9a-fA-F]+)[pP][+-]?[0-9]+"
-    r")[fFdD]?))$"
+    r")[fFdD]?))\z"
 )
 
 

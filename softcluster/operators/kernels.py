@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from softcluster.functions.vectors import element_sums, trimmed_vector
+from softcluster.operators.centers import fuzzy_sums
 from softcluster.operators.model import BROADCAST_LIMIT_BYTES, ModelSet
 from softcluster.storage import spread
 
@@ -63,6 +64,8 @@ def partial_sums(batches, models: dict[int, tuple[np.ndarray, float, float]]):
             centers, m, smoothing = models[int(g)]
             k, d = centers.shape
             rows = np.nonzero(keys == g)[0]
+            if (lengths[rows] != d).any():
+                raise ValueError(f"group {g} has centers of {d} coordinates but points of other widths")
             x = flat[starts[rows][:, None] + np.arange(d)]
             w = _memberships(x, centers, m, smoothing) ** m
             ws = w.sum(axis=0)
@@ -93,9 +96,12 @@ def partial_sums(batches, models: dict[int, tuple[np.ndarray, float, float]]):
 def fuzzy_sums_arrow(
     points: DataFrame, models: ModelSet, key: str = "run_id", features: str = "features"
 ) -> DataFrame:
-    """Arrow-kernel version of the per-pass sums, same output as ``fuzzy_sums``."""
+    """Arrow-kernel version of the per-pass sums, same output as ``fuzzy_sums``.
+
+    A model too large to travel with every task is joined to the points instead.
+    """
     if models.n_doubles() * 8 > BROADCAST_LIMIT_BYTES:
-        raise ValueError("model too large to ship with the kernel; use the expression form")
+        return fuzzy_sums(points, models, key, features)
     shipped = {
         int(g): (np.array(m.centers, dtype=np.float64), float(m.fuzzifier), float(m.smoothing))
         for g, m in models.models.items()

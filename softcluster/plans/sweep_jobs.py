@@ -165,7 +165,7 @@ def fuzzifier_sweep(spark: SparkSession, folder: str, run_id: int = 502, ms=(1.5
 
 
 def warm_start_refit(
-    spark: SparkSession, folder: str, run_id: int = 502, cutoff: str = "2026-11-01 00:00:00"
+    spark: SparkSession, folder: str, run_id: int = 502, cutoff: str = "2026-11-01 00:00:00+00:00"
 ) -> DataFrame:
     """Fit on lines loaded before ``cutoff``, save the model, then refit all lines from it."""
     schema = "cluster_id int, center array<double>, first_iterations int, first_converged boolean, iterations int, converged boolean, n_points long"
