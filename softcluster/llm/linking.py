@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -55,44 +54,58 @@ def _similar_pairs(similar: Similar):
     return run
 
 
-def _links_within(ids: list, components: list, low_side: list, whole: bool, contents: list, similar: Similar) -> Iterator[tuple[int, int]]:
-    """Links that join the components of one group; ids already joined are not compared again."""
-    joined = {c: c for c in components}
+def _mark(bits: int):
+    """Number of values of each content, and a bitmap with the bits that they fall on."""
+    shift = np.uint32(32 - (bits.bit_length() - 1))
 
-    def top(c: int) -> int:
-        while joined[c] != c:
-            joined[c] = c = joined[joined[c]]
-        return c
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, PART_ROWS):
+                part = batch.slice(at, PART_ROWS)
+                contents = [np.frombuffer(c, np.uint32) for c in part.column(1).to_pylist()]
+                marks = np.zeros((len(contents), bits), dtype=bool)
+                for mark, values in zip(marks, contents):
+                    mark[values >> shift] = True
+                packed = [row.tobytes() for row in np.packbits(marks, axis=1)]
+                sizes = pa.array([len(c) for c in contents], type=pa.int32())
+                yield pa.RecordBatch.from_arrays([part.column(0), sizes, pa.array(packed, type=pa.binary())], names=["id", "size", "mark"])
+
+    return run
+
+
+def most_common_values(size: int, mark: np.ndarray, sizes: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """No fewer values than one content has in common with each of several others.
+
+    A bit that only one of two contents has stands for at least one value that the other lacks.
+    """
+    own = np.bitwise_count(mark & ~marks).sum(axis=1, dtype=np.int64)
+    other = np.bitwise_count(marks & ~mark).sum(axis=1, dtype=np.int64)
+    return np.minimum(size - own, sizes - other)
 
-    members: dict[int, list[int]] = {}
-    for i, component in enumerate(components):
-        members.setdefault(component, []).append(i)
-    for first, second in combinations(members, 2):
-        if top(first) == top(second):
-            continue
-        for i, j in product(members[first], members[second]):
-            if (whole or low_side[i] != low_side[j]) and similar(contents[i], contents[j]):
-                joined[top(first)] = top(second)
-                yield ids[i], ids[j]
-                break
 
+def _candidates(rows: pa.Table, min_similarity: float) -> Iterator[np.ndarray]:
+    """Pairs of ids of one group that lie in different components and may be similar, by their marks."""
+    ids, components, sizes, part = (rows[c].to_numpy() for c in ("id", "component", "size", "part"))
+    marks = np.frombuffer(b"".join(rows["mark"].to_pylist()), np.uint64).reshape(len(ids), -1)
+    low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
+    for i in np.flatnonzero(part == low):
+        rest = slice(i + 1, None) if low == high else part == high
+        common = most_common_values(sizes[i], marks[i], sizes[rest], marks[rest])
+        near = common * (1 + min_similarity) >= min_similarity * (sizes[i] + sizes[rest]) - 1e-9
+        found = ids[rest][near & (components[rest] != components[i])]
+        if len(found):
+            yield np.stack([np.minimum(found, ids[i]), np.maximum(found, ids[i])])
 
-def _compare_groups(similar: Similar):
-    """Streams rows sorted by (bucket, low, high), and compares those of each group."""
 
-    def links(rows: pa.Table) -> Iterator[tuple[int, int]]:
+def _compare_groups(min_similarity: float):
+    """Streams rows sorted by (bucket, low, high), and gives the candidate pairs of each group."""
+
+    def out(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         key = [rows[c].to_numpy() for c in ("bucket", "low", "high")]
         new = np.flatnonzero(np.any([k[1:] != k[:-1] for k in key], axis=0)) + 1
         for a, b in zip([0, *new], [*new, rows.num_rows]):
-            own = rows.slice(a, b - a)
-            contents = [np.frombuffer(x, np.uint32) for x in own["content"].to_pylist()]
-            low = own["low"][0].as_py()
-            side = [part == low for part in own["part"].to_pylist()]
-            yield from _links_within(own["id"].to_pylist(), own["component"].to_pylist(), side, low == own["high"][0].as_py(), contents, similar)
-
-    def out(found: Iterator[tuple[int, int]]) -> pa.RecordBatch:
-        pairs = list(found)
-        return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], type=pa.int64()) for k in (0, 1)], names=["a", "b"])
+            for pairs in _candidates(rows.slice(a, b - a), min_similarity):
+                yield pa.RecordBatch.from_arrays([pa.array(side) for side in pairs], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -103,28 +116,51 @@ def _compare_groups(similar: Similar):
             done = np.flatnonzero(np.any([k != k[-1] for k in last], axis=0)) if rows.num_rows else []
             cut = int(done[-1]) + 1 if len(done) else 0
             if cut:
-                yield out(links(rows.slice(0, cut)))
+                yield from out(rows.slice(0, cut))
             rest = rows.slice(cut)
         if rest is not None and rest.num_rows:
-            yield out(links(rest))
+            yield from out(rest)
 
     return run
 
 
-def link_buckets(buckets: DataFrame, contents: DataFrame, similar: Similar, leader_rounds: int = LEADER_ROUNDS) -> DataFrame:
+def link_buckets(
+    buckets: DataFrame,
+    contents: DataFrame,
+    similar: Similar,
+    min_similarity: float,
+    mark_bits: int,
+    leader_rounds: int = LEADER_ROUNDS,
+) -> DataFrame:
     """``id`` and ``component`` of all ids linked, directly or through others, by similar pairs within buckets.
 
     ``buckets`` (bucket, id) has distinct rows; ``contents`` (id, content) holds
-    32-bit values of each id, which ``similar`` compares.  In each of the first
-    rounds a bucket's ids are compared with one leader, which joins a group of
-    any size by as many pairs as it has members.  The last round compares all
-    ids that still lie in different components of a common bucket.  After that
-    no pair that shares a bucket is both similar and apart.
+    32-bit values of each id, which ``similar`` compares.  It must not accept
+    contents whose common values are less than ``min_similarity`` of all values
+    of both.  In each of the first rounds a bucket's ids are compared with one
+    leader, which joins a group of any size by as many pairs as it has members.
+    The last round compares all ids that still lie in different components of a
+    common bucket.  After that no pair that shares a bucket is both similar and
+    apart.
 
     For the last round a bucket is split into parts of about ``PART_ROWS`` ids,
-    and each pair of parts is compared in one place.  Only links that join two
-    components leave the task.
+    and each pair of parts is compared in one place, by bitmaps of ``mark_bits``
+    (a power of two, at least 64) that rule out most pairs and never a similar
+    one.  Contents are read only for the pairs that remain.
     """
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        return (
+            pairs.distinct()
+            .join(contents.select(F.col("id").alias("a"), F.col("content").alias("of_a")), "a")
+            .join(contents.select(F.col("id").alias("b"), F.col("content").alias("of_b")), "b")
+            .select("a", "b", "of_a", "of_b")
+            .mapInArrow(_similar_pairs(similar), "a long, b long")
+            .checkpoint()
+        )
+
+    # Comparing takes long for few bytes, so these tasks are not to be merged by their size.
+    tasks = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     components = links = None
     for turn in range(leader_rounds + 1):
         if components is None:
@@ -140,27 +176,20 @@ def link_buckets(buckets: DataFrame, contents: DataFrame, similar: Similar, lead
         )
         apart = join_small(named, mixed, ["bucket"])
         if turn < leader_rounds:
-            pairs = (
-                apart.where("component != of")
-                .select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b"))
-                .distinct()
-                .join(contents.select(F.col("id").alias("a"), F.col("content").alias("of_a")), "a")
-                .join(contents.select(F.col("id").alias("b"), F.col("content").alias("of_b")), "b")
-                .select("a", "b", "of_a", "of_b")
-            )
-            found = pairs.mapInArrow(_similar_pairs(similar), "a long, b long").checkpoint()
+            pairs = apart.where("component != of").select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b"))
         else:
             key = ["bucket", "low", "high"]
-            found = (
+            marks = contents.select("id", "content").mapInArrow(_mark(mark_bits), "id long, size int, mark binary")
+            pairs = (
                 apart.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-                .join(contents, "id")
+                .join(marks, "id")
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-                .select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "component", "id", "content")
-                .repartition(*key)
-                .sortWithinPartitions(*key, "id")
-                .mapInArrow(_compare_groups(similar), "a long, b long")
-                .checkpoint()
+                .select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "component", "id", "size", "mark")
+                .repartition(tasks, *key)
+                .sortWithinPartitions(*key)
+                .mapInArrow(_compare_groups(min_similarity), "a long, b long")
             )
+        found = verified(pairs)
         links = found if links is None else links.unionByName(found)
         if turn == 0 or not found.isEmpty():
             components = connected_components(links)

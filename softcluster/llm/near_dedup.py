@@ -21,6 +21,8 @@ SKETCHES = 20
 SKETCH_SHINGLES = 6
 #: Smallest hashes of a document that the sketches are drawn from.
 POOL = 96
+#: Bitmap of a document's shingles that rules out unlike documents before they are aligned.
+MARK_BITS = 2048
 
 
 def labelled_shingles(block: Block, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,7 +144,7 @@ def group_near_documents(
         common = aligned(a, b, min_similarity)
         return 0 < common >= min_similarity * (len(a) + len(b) - common) - 1e-9
 
-    groups = items.join(link_buckets(buckets, contents, similar), "id", "left").select("content", "n_words", F.coalesce("component", "id").alias("group"))
+    groups = items.join(link_buckets(buckets, contents, similar, min_similarity, MARK_BITS), "id", "left").select("content", "n_words", F.coalesce("component", "id").alias("group"))
     grouped = made.join(groups, ["content", "n_words"], "left")
     named = grouped.select("doc_id", F.coalesce("group", F.col("doc_id").cast("long")).alias("group_id"), "n_words")
     alone = documents.where(F.col("doc_id").isNull()).select("doc_id", F.lit(None).cast("long").alias("group_id"), F.lit(None).cast("long").alias("n_words"))

@@ -19,6 +19,8 @@ MIN_PASSAGE_WORDS = 12
 #: 0.98 at 0.9 and 0.88 at 0.8, but 0.02 at 0.2, where variants of one sentence lie.
 BANDS = 3
 BAND_ROWS = 3
+#: Bitmap of a paragraph's shingles that rules out unlike paragraphs before they are compared.
+MARK_BITS = 256
 
 
 def find_paragraphs(block: Block, reach: int, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -144,7 +146,7 @@ def find_repeated_passages(
         common = len(np.intersect1d(a, b, assume_unique=True))
         return common >= min_similarity * (len(a) + len(b) - common)
 
-    linked = link_buckets(buckets, items, similar)
+    linked = link_buckets(buckets, items, similar, min_similarity, MARK_BITS)
     place = F.struct("doc_id", "first")
     contents = places.groupBy("content").agg(F.count("*").alias("n"), F.min(place).alias("lead"), F.max("doc_id").alias("last"))
     classes = (
