@@ -10,14 +10,21 @@ def _smallest_neighbour(links: DataFrame) -> DataFrame:
     return links.groupBy("a").agg(F.min("b").alias("low"))
 
 
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every larger end of ``links`` has one link and is no smaller end, so that components can be read off."""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("up")).unionByName(links.select(F.col("b").alias("id"), F.lit(0).alias("up")))
+    unfinished = ends.groupBy("id").agg(F.sum("up").alias("n"), F.min("up").alias("low")).where("n > low")
+    return unfinished.agg(F.count("*")).first()[0] == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """``id`` and ``component`` (smallest id reachable) of every id in ``links`` (a, b) that has a link.
 
-    Alternates two steps until nothing changes: every id hands its larger
+    Alternates two steps until only stars are left: every id hands its larger
     neighbours, then its smaller ones, to the smallest id it knows.  Each is an
     aggregate and a join over the links alone, and their number never grows.
     A component of any size ends as a star around its smallest id, usually in
-    two or three turns.  Self-links and nulls are ignored.
+    one or two turns.  Self-links and nulls are ignored.
     """
     links = (
         links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
@@ -25,8 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    seen = None
-    while True:
+    while not _all_stars(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = (
             both.join(_smallest_neighbour(both), "a")
@@ -44,9 +50,5 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct()
             .checkpoint()
         )
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == seen:
-            break
-        seen = state
     stars = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return stars.unionByName(links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())

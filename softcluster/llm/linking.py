@@ -191,6 +191,6 @@ def link_buckets(
             )
         found = verified(pairs)
         links = found if links is None else links.unionByName(found)
-        if turn == 0 or not found.isEmpty():
+        if turn == 0 or found.count():
             components = connected_components(links)
     return components
