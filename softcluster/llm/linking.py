@@ -15,6 +15,7 @@ from softcluster.llm.components import connected_components
 Similar = Callable[[np.ndarray, np.ndarray], bool]
 LEADER_ROUNDS = 2
 PART_ROWS = 1_000
+PART_BYTES = 16 << 20
 #: Rows of a few numbers each that may be sent to every task: some tens of MB.
 BROADCAST_ROWS = 300_000
 
@@ -54,23 +55,15 @@ def _similar_pairs(similar: Similar):
     return run
 
 
-def _mark(bits: int):
-    """Number of values of each content, and a bitmap with the bits that they fall on."""
+def _marks(contents: list[np.ndarray], bits: int) -> np.ndarray:
+    """A bitmap of each content with the bits that its values fall on."""
     shift = np.uint32(32 - (bits.bit_length() - 1))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, PART_ROWS):
-                part = batch.slice(at, PART_ROWS)
-                contents = [np.frombuffer(c, np.uint32) for c in part.column(1).to_pylist()]
-                marks = np.zeros((len(contents), bits), dtype=bool)
-                for mark, values in zip(marks, contents):
-                    mark[values >> shift] = True
-                packed = [row.tobytes() for row in np.packbits(marks, axis=1)]
-                sizes = pa.array([len(c) for c in contents], type=pa.int32())
-                yield pa.RecordBatch.from_arrays([part.column(0), sizes, pa.array(packed, type=pa.binary())], names=["id", "size", "mark"])
-
-    return run
+    marks = np.zeros((len(contents), bits // 8), dtype=np.uint8)
+    for mark, values in zip(marks, contents):
+        row = np.zeros(bits, dtype=bool)
+        row[values >> shift] = True
+        mark[:] = np.packbits(row)
+    return marks.view(np.uint64)
 
 
 def most_common_values(size: int, mark: np.ndarray, sizes: np.ndarray, marks: np.ndarray) -> np.ndarray:
@@ -83,29 +76,35 @@ def most_common_values(size: int, mark: np.ndarray, sizes: np.ndarray, marks: np
     return np.minimum(size - own, sizes - other)
 
 
-def _candidates(rows: pa.Table, min_similarity: float) -> Iterator[np.ndarray]:
-    """Pairs of ids of one group that lie in different components and may be similar, by their marks."""
-    ids, components, sizes, part = (rows[c].to_numpy() for c in ("id", "component", "size", "part"))
-    marks = np.frombuffer(b"".join(rows["mark"].to_pylist()), np.uint64).reshape(len(ids), -1)
+def _join_group(rows: pa.Table, similar: Similar, min_similarity: float, bits: int) -> list[tuple[int, int]]:
+    """Similar pairs of ids of one group that join all components holding any: one pair fewer than components joined."""
+    ids, component, part = (rows[c].to_numpy() for c in ("id", "component", "part"))
+    component = component.copy()
+    contents = [np.frombuffer(c, np.uint32) for c in rows["content"].to_pylist()]
+    sizes, marks = np.array([len(c) for c in contents]), _marks(contents, bits)
     low, high = rows["low"][0].as_py(), rows["high"][0].as_py()
+    pairs = []
     for i in np.flatnonzero(part == low):
-        rest = slice(i + 1, None) if low == high else part == high
+        rest = np.arange(i + 1, len(ids)) if low == high else np.flatnonzero(part == high)
+        rest = rest[component[rest] != component[i]]
         common = most_common_values(sizes[i], marks[i], sizes[rest], marks[rest])
-        near = common * (1 + min_similarity) >= min_similarity * (sizes[i] + sizes[rest]) - 1e-9
-        found = ids[rest][near & (components[rest] != components[i])]
-        if len(found):
-            yield np.stack([np.minimum(found, ids[i]), np.maximum(found, ids[i])])
+        for j in rest[common * (1 + min_similarity) >= min_similarity * (sizes[i] + sizes[rest]) - 1e-9]:
+            if component[j] != component[i] and similar(contents[i], contents[j]):
+                pairs.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
+                component[component == component[j]] = component[i]
+    return pairs
 
 
-def _compare_groups(min_similarity: float):
-    """Streams rows sorted by (bucket, low, high), and gives the candidate pairs of each group."""
+def _join_groups(similar: Similar, min_similarity: float, bits: int):
+    """Streams rows sorted by (bucket, low, high), and gives the joining pairs of each group."""
 
     def out(rows: pa.Table) -> Iterator[pa.RecordBatch]:
         key = [rows[c].to_numpy() for c in ("bucket", "low", "high")]
         new = np.flatnonzero(np.any([k[1:] != k[:-1] for k in key], axis=0)) + 1
         for a, b in zip([0, *new], [*new, rows.num_rows]):
-            for pairs in _candidates(rows.slice(a, b - a), min_similarity):
-                yield pa.RecordBatch.from_arrays([pa.array(side) for side in pairs], names=["a", "b"])
+            pairs = _join_group(rows.slice(a, b - a), similar, min_similarity, bits)
+            if pairs:
+                yield pa.RecordBatch.from_arrays([pa.array(side, type=pa.int64()) for side in zip(*pairs)], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
@@ -143,10 +142,11 @@ def link_buckets(
     common bucket.  After that no pair that shares a bucket is both similar and
     apart.
 
-    For the last round a bucket is split into parts of about ``PART_ROWS`` ids,
-    and each pair of parts is compared in one place, by bitmaps of ``mark_bits``
-    (a power of two, at least 64) that rule out most pairs and never a similar
-    one.  Contents are read only for the pairs that remain.
+    For the last round a bucket is split into parts of about ``PART_ROWS`` ids
+    or ``PART_BYTES`` of contents, and each pair of parts is compared in one
+    place.  Bitmaps of ``mark_bits`` (a power of two, at least 64) rule out most
+    pairs and never a similar one.  A similar pair joins its two components at
+    once, so a group gives fewer pairs than it has rows.
     """
 
     def verified(pairs: DataFrame) -> DataFrame:
@@ -168,28 +168,31 @@ def link_buckets(
         else:
             named = buckets.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
         lead = F.min(F.struct(F.xxhash64("id", F.lit(turn)) if turn else F.lit(0), "id", "component")).alias("lead")
+        last = turn == leader_rounds
+        if last:
+            named = named.join(contents.select("id", F.length("content").alias("size")), "id")
+        parts = F.greatest(F.count("*") / PART_ROWS, F.sum("size") / PART_BYTES) if last else F.lit(1)
         mixed = (
             named.groupBy("bucket")
-            .agg(F.min("component").alias("low"), F.max("component").alias("high"), lead, F.count("*").alias("n"))
+            .agg(F.min("component").alias("low"), F.max("component").alias("high"), lead, F.ceil(parts).cast("int").alias("parts"))
             .where("low < high")
-            .select("bucket", F.col("lead.id").alias("leader"), F.col("lead.component").alias("of"), F.ceil(F.col("n") / PART_ROWS).cast("int").alias("parts"))
+            .select("bucket", F.col("lead.id").alias("leader"), F.col("lead.component").alias("of"), "parts")
         )
         apart = join_small(named, mixed, ["bucket"])
-        if turn < leader_rounds:
-            pairs = apart.where("component != of").select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b"))
-        else:
+        if last:
             key = ["bucket", "low", "high"]
-            marks = contents.select("id", "content").mapInArrow(_mark(mark_bits), "id long, size int, mark binary")
-            pairs = (
+            found = (
                 apart.withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-                .join(marks, "id")
+                .join(contents.select("id", "content"), "id")
                 .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-                .select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "component", "id", "size", "mark")
+                .select("bucket", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "component", "id", "content")
                 .repartition(tasks, *key)
                 .sortWithinPartitions(*key)
-                .mapInArrow(_compare_groups(min_similarity), "a long, b long")
+                .mapInArrow(_join_groups(similar, min_similarity, mark_bits), "a long, b long")
+                .checkpoint()
             )
-        found = verified(pairs)
+        else:
+            found = verified(apart.where("component != of").select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")))
         links = found if links is None else links.unionByName(found)
         if turn == 0 or found.count():
             components = connected_components(links)

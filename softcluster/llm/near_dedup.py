@@ -22,7 +22,7 @@ SKETCH_SHINGLES = 6
 #: Smallest hashes of a document that the sketches are drawn from.
 POOL = 96
 #: Bitmap of a document's shingles that rules out unlike documents before they are aligned.
-MARK_BITS = 2048
+MARK_BITS = 8192
 
 
 def labelled_shingles(block: Block, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
