@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
 
 import numpy as np
@@ -14,11 +15,13 @@ from softcluster.llm.words import MULTIPLIER, STEP, Block, find_words, mix, shin
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-#: Sketches per document, and shingles in each.  Documents of similarity 0.8 share a
-#: sketch with probability 0.998; those that share a third of their text, as a common
-#: passage makes them, with 0.03.
+#: Sketches per document, and shingles in each.  Long documents of similarity 0.8 share a
+#: sketch with probability 0.998, those of about 30 shingles with 0.995; those that share a
+#: third of their text, as a common passage makes them, with 0.03.
 SKETCHES = 20
 SKETCH_SHINGLES = 6
+#: Documents of up to so many shingles are matched by single shingles, which misses no similar pair.
+SHORT_SHINGLES = 30
 #: Smallest hashes of a document that the sketches are drawn from.
 POOL = 96
 #: Bitmap of a document's shingles that rules out unlike documents before they are aligned.
@@ -55,19 +58,33 @@ def order_minhash(hashes: np.ndarray, turns: np.ndarray, size: int, pool: int) -
     return mix(out ^ turns)
 
 
-def _sketch(width: int, sketches: int, size: int, pool: int):
+def lowest_shingles(hashes: np.ndarray, min_similarity: float) -> np.ndarray:
+    """So many of the lowest shingles, in an order common to all texts, that similar texts have one in common.
+
+    A similar text lacks at most ``1 - min_similarity`` of the shingles, so one more than that cannot all be missing.
+    """
+    count = len(hashes) - math.ceil(min_similarity * len(hashes) - 1e-9) + 1
+    return np.sort(mix(hashes))[:count]
+
+
+def _sketch(width: int, min_similarity: float, sketches: int, size: int, pool: int):
     turns = mix(np.arange(1, sketches + 1, dtype=np.uint64) * MULTIPLIER)
 
+    def keys(hashes: np.ndarray) -> np.ndarray:
+        made = [np.zeros(0, np.uint64)]
+        if 0 < len(hashes) <= SHORT_SHINGLES:
+            made.append(lowest_shingles(hashes, min_similarity))
+        # Shorter ones are similar to short documents only.
+        if len(hashes) >= max(1, min_similarity * (SHORT_SHINGLES + 1) - 1e-9):
+            made.append(order_minhash(hashes, turns, size, pool))
+        return np.concatenate(made).view(np.int64)
+
     def rows(block: Block) -> tuple[None, list]:
         hashes, offsets, n_words = labelled_shingles(block, width)
         place = np.arange(len(hashes), dtype=np.uint64) - np.repeat(offsets[:-1], np.diff(offsets)).astype(np.uint64)
         total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes + place * MULTIPLIER))])
         content = total[offsets[1:]] - total[offsets[:-1]]
-        made = [
-            order_minhash(hashes[a:b], turns, size, pool).view(np.int64) if b > a else np.zeros(0, np.int64)
-            for a, b in zip(offsets[:-1], offsets[1:])
-        ]
-        return None, [content.view(np.int64), n_words, made]
+        return None, [content.view(np.int64), n_words, [keys(hashes[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]]
 
     return rows
 
@@ -112,12 +129,14 @@ def group_near_documents(
 
     Documents of equal words are one item from the start.  Each sketch is a
     hash of the smallest shingles under one permutation, in text order, so
-    equal sketches show edit similarity.  Items that share one are verified by
-    alignment (:func:`softcluster.llm.linking.link_buckets`).
+    equal sketches show edit similarity.  Short documents have too few shingles
+    for that and are matched by single ones (:func:`lowest_shingles`).  Items
+    that share a sketch or such a shingle are verified by alignment
+    (:func:`softcluster.llm.linking.link_buckets`).
     """
     made = scan_texts(
         documents.where(F.col("doc_id").isNotNull()),
-        _sketch(width, sketches, sketch_shingles, pool),
+        _sketch(width, min_similarity, sketches, sketch_shingles, pool),
         "content long, n_words long, sketches array<long>",
     ).checkpoint()
     items = (
@@ -127,8 +146,7 @@ def group_near_documents(
         .select("content", "n_words", F.col("first.doc_id").cast("long").alias("id"), F.col("first.sketches").alias("sketches"))
         .checkpoint()
     )
-    values = items.select("id", F.posexplode("sketches").alias("at", "value"))
-    buckets = shared_buckets(values.select(F.xxhash64("at", "value").alias("bucket"), "id").distinct()).checkpoint()
+    buckets = shared_buckets(items.select(F.explode("sketches").alias("bucket"), "id").distinct()).checkpoint()
 
     def sequence(block: Block) -> tuple[None, list]:
         hashes, offsets, _ = labelled_shingles(block, width)
