@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from softcluster.llm.linking import join_small
 from softcluster.llm.scan import scan_texts
 from softcluster.llm.words import LOWER, Block, find_words, hash_spans
 
@@ -18,8 +19,8 @@ INSULTS = (
 ).split()
 #: Bytes of a word's opening that make a pattern voter of their own.
 STEM_BYTES = 6
-#: Texts that the voters, the label model and the classifier are fitted on.
-MAX_ROWS = 20_000
+#: Texts of each kind (toxic, clean, unlabelled) that the label model and the classifier are fitted on.
+MAX_ROWS = 10_000
 MAX_VOTERS = 500
 MAX_FEATURES = 4_000
 #: Evidence in nats that a word prefers toxic texts: for a voter, and for a feature of the classifier.
@@ -94,24 +95,26 @@ def _find_words_of_toxic_texts(rows: DataFrame, toxic: int, clean: int) -> tuple
     return np.array([r["word"] for r in found], dtype=np.int64).view(np.uint64), np.array([r["evidence"] for r in found])
 
 
-def label_posteriors(votes: np.ndarray, known: np.ndarray, rounds: int = 20) -> np.ndarray:
+def label_posteriors(votes: np.ndarray, known: np.ndarray, weight: np.ndarray, rounds: int = 20) -> np.ndarray:
     """Probability of being toxic for each text, by a generative model of correlated voters.
 
     ``votes`` is texts x voters, 1 where a voter fires; ``known`` is 1 or 0 for
-    labelled texts and NaN for others.  Each voter fires at one rate in toxic
+    labelled texts and NaN for others; ``weight`` is the number of texts that
+    each stands for.  Each voter fires at one rate in toxic
     and at another in clean texts, and abstains otherwise.  Expectation
     maximisation estimates both rates.  Voters that fire together beyond what the class explains share one
     voice: each counts by one over its summed correlations.
     """
     labelled = ~np.isnan(known)
-    prior = (np.nansum(known) + 1) / (labelled.sum() + 2)
+    prior = (np.nansum(known * weight) + 1) / (weight[labelled].sum() + 2)
     # Until the first estimate, any vote makes an unlabelled text toxic.
     p = np.where(labelled, np.nan_to_num(known), np.where(votes.any(axis=1), 0.9, prior / 10)).astype(np.float64)
     for _ in range(rounds):
-        fires = (p @ votes + 0.5 * prior) / (p.sum() + 1)
-        slips = ((1 - p) @ votes + 0.05) / ((1 - p).sum() + 1)
+        toxic, clean = weight * p, weight * (1 - p)
+        fires = (toxic @ votes + 0.5 * prior) / (toxic.sum() + 1)
+        slips = (clean @ votes + 0.05) / (clean.sum() + 1)
         rest = votes - (p[:, None] * fires + (1 - p)[:, None] * slips).astype(np.float32)
-        together = rest.T @ rest
+        together = (rest * weight[:, None].astype(np.float32)).T @ rest
         spread = np.sqrt(np.maximum(np.diag(together), 1e-9))
         tied = together / np.outer(spread, spread)
         voice = 1 / np.maximum(1, np.where(tied > SAME_VOICE, tied, 0).sum(axis=1))
@@ -125,17 +128,20 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _fit_classifier(text: np.ndarray, word: np.ndarray, target: np.ndarray, n_words: int, steps: int = 400) -> tuple[np.ndarray, float]:
-    """Logistic regression of ``target`` on the words present, by accelerated gradient descent."""
-    weights, bias = np.zeros(n_words), float(np.log(target.mean() / (1 - target.mean())))
+def _fit_classifier(
+    text: np.ndarray, word: np.ndarray, target: np.ndarray, weight: np.ndarray, n_words: int, steps: int = 400
+) -> tuple[np.ndarray, float]:
+    """Logistic regression of ``target`` on the words present, each text by its ``weight``, by accelerated gradient descent."""
+    mean = np.average(target, weights=weight)
+    weights, bias = np.zeros(n_words), float(np.log(mean / (1 - mean)))
     speed, bias_speed = np.zeros(n_words), 0.0
-    size = np.bincount(word, minlength=n_words) + 1.0
+    size = np.bincount(word, weight[text], minlength=n_words) + 1.0
     for _ in range(steps):
         odds = bias + np.bincount(text, weights[word], minlength=len(target))
-        error = _logistic(odds) - target
+        error = weight * (_logistic(odds) - target)
         slope = (np.bincount(word, error[text], minlength=n_words) + 0.05 * weights) / size
         speed = 0.9 * speed - 0.2 * slope
-        bias_speed = 0.9 * bias_speed - 0.2 * error.mean()
+        bias_speed = 0.9 * bias_speed - 0.2 * error.sum() / weight.sum()
         weights, bias = weights + speed, bias + bias_speed
     return weights, bias
 
@@ -143,20 +149,30 @@ def _fit_classifier(text: np.ndarray, word: np.ndarray, target: np.ndarray, n_wo
 def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, seed: int = 3) -> ToxicityModel:
     """A model fitted on ``documents`` (doc_id, text) and the ``labels`` (doc_id, toxic) of some of them.
 
-    About ``max_rows`` whole texts are drawn by a hash of their id.  Labelled
-    ones show which words and word stems prefer toxic texts.  The strongest of
-    these and a list of insults vote on all drawn texts, and the classifier
-    learns from the label model's posteriors (:func:`label_posteriors`).
-    Without labelled toxic texts only the insults vote.
+    All labelled texts show which words and word stems prefer toxic ones.  The
+    strongest of these and a list of insults vote on a sample: about
+    ``max_rows`` toxic, as many clean and as many unlabelled texts, drawn by a
+    hash of their id.  A labelled text of the sample weighs as many as it stands
+    for, an unlabelled one only itself.  The classifier learns from the label
+    model's posteriors (:func:`label_posteriors`).  Without labelled toxic texts
+    only the insults vote.
     """
-    share = min(1.0, max_rows / max(1, documents.count()))
-    drawn = documents.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20)) < int(share * (1 << 20)))
-    marks = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    rows = drawn.select("doc_id", "text").join(marks, "doc_id", "left").select("text", "toxic").checkpoint()
-    toxic, clean = rows.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
+    marks = labels.where(F.col("toxic").isNotNull()).groupBy("doc_id").agg((F.max("toxic") > 0).cast("int").alias("toxic")).checkpoint()
+    texts = documents.select("doc_id", "text")
+    labelled = join_small(texts, marks, ["doc_id"])
+    total, toxic, clean = (
+        join_small(documents.select("doc_id"), marks, ["doc_id"], "left")
+        .agg(F.count("*"), F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0))
+        .first()
+    )
     found, evidence = np.zeros(0, np.uint64), np.zeros(0)
     if toxic and clean:
-        found, evidence = _find_words_of_toxic_texts(rows, toxic, clean)
+        found, evidence = _find_words_of_toxic_texts(labelled, toxic, clean)
+    share = {kind: min(1.0, max_rows / max(1, n)) for kind, n in ((1, toxic), (0, clean), (None, total - toxic - clean))}
+    place = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
+    most = max(share.values())
+    limit = F.when(F.col("toxic") == 1, share[1]).when(F.col("toxic") == 0, share[0]).otherwise(share[None])
+    rows = join_small(texts.where(place < most), marks, ["doc_id"], "left").where(place < limit).select("text", "toxic").checkpoint()
     insults = " ".join(INSULTS).encode()
     data = np.frombuffer(insults, dtype=np.uint8)
     listed = find_words(Block(0, data, np.array([0, len(data)]))).hashes
@@ -173,11 +189,12 @@ def train_toxicity_model(documents: DataFrame, labels: DataFrame, max_rows: int
     own = table["words"].to_pylist()
     text = np.repeat(np.arange(len(own)), [len(w) for w in own])
     word = np.array([w for ws in own for w in ws], dtype=np.int64)
-    votes = np.zeros((len(own), len(words)), dtype=np.float32)
-    votes[text, word] = 1
-    votes = votes[:, np.searchsorted(words, voters)]
-    known = np.array([np.nan if y is None else float(y > 0) for y in table["toxic"].to_pylist()])
-    weights, bias = _fit_classifier(text, word, label_posteriors(votes, known), len(words))
+    votes = np.zeros((len(own), len(voters)), dtype=np.float32)
+    heard = np.isin(words, voters)[word]
+    votes[text[heard], np.searchsorted(voters, words[word[heard]])] = 1
+    known = np.array([np.nan if y is None else float(y) for y in table["toxic"].to_pylist()])
+    weight = np.where(known == 1, 1 / share[1], np.where(known == 0, 1 / share[0], 1.0))
+    weights, bias = _fit_classifier(text, word, label_posteriors(votes, known, weight), weight, len(words))
     return ToxicityModel(words, weights, bias)
 
 
