@@ -32,8 +32,10 @@ NOTICES = {
     "this is free and unencumbered software released into the public domain": "unlicense",
     "all rights reserved": "proprietary",
 }
-#: One edit (a character changed, added or left out) is allowed for so many characters of a notice.
+#: One edit (a character changed, added or left out) is allowed for so many characters of a notice, and one in any.
 CHARS_PER_EDIT = 25
+#: Opening words of up to so many letters stand unchanged in a short notice: "bit license" is not "mit license".
+FIXED_LETTERS = 3
 
 SPACES = LOWER.copy()
 SPACES[~IS_WORD] = 32
@@ -42,12 +44,19 @@ TO_WORDS = SPACES.tobytes()
 
 @dataclass
 class Notice:
-    """A phrase to find with at most ``edits`` errors, and the seeds of which one must occur unchanged."""
+    """A phrase to find with at most ``edits`` errors, and the seeds of which one must occur unchanged.
+
+    ``short`` phrases keep a short first word and their last letter, as one edit
+    there mostly makes another word or a plural.  ``named`` ones are also base
+    phrases, so their exact places are listed already.
+    """
 
     phrase: bytes
     label: str
     base: bool
     edits: int
+    short: bool = False
+    named: bool = False
 
     def __post_init__(self) -> None:
         words = self.phrase.split()
@@ -58,9 +67,12 @@ class Notice:
             piece = b" ".join(words[a:b])
             self.seeds.append((piece, at))
             at += len(piece) + 1
-        self.pattern = regex.compile(
-            rb"(?e)(?<= )(?:" + regex.escape(self.phrase) + rb"){e<=%d}(?= )" % self.edits, regex.ASCII
-        )
+        head, body, tail = b"", self.phrase, b""
+        if self.short:
+            head = words[0] + b" " if len(words[0]) <= FIXED_LETTERS else b""
+            body, tail = self.phrase[len(head) : -1], self.phrase[-1:]
+        head, body, tail = (regex.escape(part) for part in (head, body, tail))
+        self.pattern = regex.compile(rb"(?e)(?<= )%s(?:%s){e<=%d}%s(?= )" % (head, body, self.edits, tail), regex.ASCII)
 
 
 def _places(text: bytes, notice: Notice) -> dict[int, tuple[int, int]]:
@@ -88,6 +100,8 @@ def _scan(notices: list[Notice]):
             base, labels, base_labels, spans, score = [], set(), set(), [], 0.0
             for notice in notices:
                 for start, (end, errors) in _places(text, notice).items():
+                    if notice.named and not errors:
+                        continue
                     first = text.count(b" ", 0, start) - 1
                     last = first + text.count(b" ", start, end)
                     labels.add(notice.label)
@@ -110,10 +124,12 @@ def find_license_notices(
 ) -> DataFrame:
     """License notices in each of ``documents`` (doc_id, text).
 
-    A notice of ``n`` characters may have ``n // chars_per_edit`` errors.  It is
+    A notice of ``n`` characters may have ``n // chars_per_edit`` errors, and at
+    least one.  It is
     split into one piece more than that, so at least one piece stands unchanged
     in every occurrence.  Places of such pieces are then verified by a regular
-    expression with bounded errors.  ``base_phrases`` allow no errors.
+    expression with bounded errors.  ``base_phrases`` allow no errors in the base
+    columns; misspelt ones count as notices.
 
     Returns one row per document row: ``doc_id``, ``n_words``, ``n_base`` (places
     of base phrases), ``first_word`` and ``last_word`` (their smallest and
@@ -123,7 +139,9 @@ def find_license_notices(
     Null and empty texts have no words and no notices.
     """
     wanted = [Notice(p.encode(), label, True, 0) for p, label in base_phrases.items()]
-    wanted += [Notice(p.encode(), label, False, len(p) // chars_per_edit) for p, label in notices.items()]
+    for phrase, label in (base_phrases | notices).items():
+        edits = len(phrase) // chars_per_edit
+        wanted.append(Notice(phrase.encode(), label, False, max(1, edits), short=edits < 1, named=phrase in base_phrases))
     fields = (
         "n_words long, n_base long, first_word long, last_word long, base_labels array<string>, labels array<string>, "
         "score double, notices array<struct<label:string,first_word:long,last_word:long,errors:int>>"
