@@ -16,12 +16,11 @@ MIN_COSINE = 0.95
 #: Vectors that the cells are fitted on, and the most cells.
 SAMPLE_ROWS = 20_000
 MAX_CELLS = 1_024
-#: Vectors of one side of a block of cosine products.
-BLOCK_ROWS = 1_000
-#: Share of the farthest possible reach of a link that cells look beyond their borders.
-#: 1 finds every link.  In 64 dimensions half of it misses a link once in thousands,
-#: as the difference of two near vectors rarely points straight at the border.
-REACH = 0.5
+#: Vectors of one side of a block of cosine products, and rows of it that are multiplied at a time.
+BLOCK_ROWS = 4_000
+PRODUCT_ROWS = 500
+#: Share of the farthest possible reach of a link that cells look beyond their borders; 1 finds every link.
+REACH = 1.0
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -47,6 +46,24 @@ def spherical_kmeans(x: np.ndarray, cells: int, rounds: int = 8, seed: int = 1)
     return centers
 
 
+def _visits(x: np.ndarray, centers: np.ndarray, min_cosine: float, reach: float) -> tuple[np.ndarray, np.ndarray]:
+    """The home cell of each unit row of ``x``, and which cells it goes to (see :func:`_assign`)."""
+    reach = reach * math.sqrt(max(0.0, 1 - min_cosine**2)) + 1e-9
+    near = x[:, : centers.shape[1]] @ centers.T
+    home = near.argmax(axis=1)
+    apart = np.sqrt(np.maximum(2 - 2 * centers[home] @ centers.T, 0))
+    margin = near[np.arange(len(x)), home][:, None] - near
+    visits = (margin <= reach * apart) & (np.arange(len(centers)) < home[:, None])
+    visits[np.arange(len(x)), home] = True
+    return home, visits
+
+
+def _worthwhile(x: np.ndarray, centers: np.ndarray, min_cosine: float, reach: float) -> np.ndarray:
+    """``centers``, or only one of them if vectors visit so many cells that comparing all with all is less work."""
+    cells = np.mean([_visits(part, centers, min_cosine, reach)[1].sum(axis=1).mean() for part in np.array_split(x[:2_000], 4) if len(part)])
+    return centers if cells**2 < len(centers) else centers[:1]
+
+
 def _assign(centers: np.ndarray, min_cosine: float, reach: float):
     """Puts each vector into the cell of its nearest center, and as a guest into others where it may have links.
 
@@ -54,19 +71,13 @@ def _assign(centers: np.ndarray, min_cosine: float, reach: float):
     between the two centers, and each within their angle of it.  So a vector
     visits every lower-numbered cell whose plane is within ``reach`` times that.
     """
-    reach = reach * math.sqrt(max(0.0, 1 - min_cosine**2)) + 1e-9
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 2_000):
                 part = batch.slice(at, 2_000)
                 x = _matrix(part.column(1), centers.shape[1])
-                near = x[:, : centers.shape[1]] @ centers.T
-                home = near.argmax(axis=1)
-                apart = np.sqrt(np.maximum(2 - 2 * centers[home] @ centers.T, 0))
-                margin = near[np.arange(len(x)), home][:, None] - near
-                visits = (margin <= reach * apart) & (np.arange(len(centers)) < home[:, None])
-                visits[np.arange(len(x)), home] = True
+                home, visits = _visits(x, centers, min_cosine, reach)
                 row, cell = np.nonzero(visits)
                 took = part.take(pa.array(row))
                 yield pa.RecordBatch.from_arrays(
@@ -100,14 +111,17 @@ def _compare(min_cosine: float):
         table = table.combine_chunks().sort_by("id")
         ids, copies, part, home = (table[c].to_numpy() for c in ("id", "copies", "part", "home"))
         x = _matrix(table["vector"].combine_chunks(), 0)
-        linked = x @ x.T >= min_cosine
-        # Guests meet in their own cell, and rows of one part in the pair of that part with itself.
-        linked &= home[:, None] | home[None]
         low, high = table["low"][0].as_py(), table["high"][0].as_py()
-        if low != high:
-            linked &= part[:, None] != part[None]
-        np.fill_diagonal(linked, False)
-        n_links = linked @ copies
+        linked, n_links = np.zeros((len(x), len(x)), dtype=bool), np.zeros(len(x), dtype=np.int64)
+        for at in range(0, len(x), PRODUCT_ROWS):
+            rows = slice(at, at + PRODUCT_ROWS)
+            near = x[rows] @ x.T >= min_cosine
+            # Guests meet in their own cell, and rows of one part in the pair of that part with itself.
+            near &= home[rows, None] | home[None]
+            if low != high:
+                near &= part[rows, None] != part[None]
+            near[np.arange(len(near)), np.arange(at, at + len(near))] = False
+            linked[rows], n_links[rows] = near, near @ copies
         some = n_links > 0
         return pa.table({"id": ids[some], "n_links": n_links[some].astype(np.int64), "root": ids[_spanning_roots(linked)][some]})
 
@@ -140,7 +154,9 @@ def group_near_vectors(
     pair of parts is one task's product, which reduces its links to counts and
     a spanning forest.  So no pair leaves a task.
     """
-    x = F.col("embedding").cast("array<double>")
+    # Single precision is kept as it is, as it takes half the space; products are in double precision anyway.
+    kind = "array<float>" if dict(vectors.dtypes)["embedding"] == "array<float>" else "array<double>"
+    x = F.col("embedding").cast(kind)
     usable = (
         F.col("vec_id").isNotNull()
         & F.coalesce(F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))), F.lit(False))
@@ -155,11 +171,12 @@ def group_near_vectors(
         sample = drawn.select("id", "vector").toArrow().sort_by("id")
         cells = min(MAX_CELLS, max(1, math.isqrt(n) // 2), max(1, sample.num_rows // 8))
         if sample.num_rows:
-            centers = spherical_kmeans(_matrix(sample["vector"].combine_chunks(), 0), cells, seed=seed)
+            drawn_rows = _matrix(sample["vector"].combine_chunks(), 0)
+            centers = _worthwhile(drawn_rows, spherical_kmeans(drawn_rows, cells, seed=seed), min_cosine, reach)
         else:
             centers = np.ones((1, 1))
         placed = distinct.mapInArrow(
-            _assign(centers, min_cosine, reach), "id long, vector array<double>, copies long, cell int, home boolean"
+            _assign(centers, min_cosine, reach), f"id long, vector {kind}, copies long, cell int, home boolean"
         ).withColumn("width", F.size("vector"))
         parts = placed.groupBy("width", "cell").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("parts"))
         part = F.pmod(F.xxhash64("id", F.lit(seed + 1)), F.col("parts")).cast("int")
