@@ -16,8 +16,8 @@ MIN_SIMILARITY = 0.8
 REACH = 5
 MIN_PASSAGE_WORDS = 12
 #: Two paragraphs of similarity s share a band with probability 1 - (1 - s ** BAND_ROWS) ** BANDS:
-#: 0.98 at 0.9 and 0.88 at 0.8, but 0.02 at 0.2, where variants of one sentence lie.
-BANDS = 3
+#: 0.998 at 0.8, but 0.07 at 0.2, where variants of one sentence lie.
+BANDS = 9
 BAND_ROWS = 3
 #: Bitmap of a paragraph's shingles that rules out unlike paragraphs before they are compared.
 MARK_BITS = 256
