@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from softcluster.llm.chat import rotate_perspectives
 from softcluster.llm.decontamination import find_benchmark_passages
+from softcluster.llm.divergence import audit_sources
 from softcluster.llm.embedding_dedup import group_near_vectors
 from softcluster.llm.language import identify_language, train_language_model
 from softcluster.llm.licenses import find_license_notices
 from softcluster.llm.line_dedup import drop_shared_lines
+from softcluster.llm.manifest import build_manifest, prove
 from softcluster.llm.mixing import fair_queue
 from softcluster.llm.near_dedup import group_near_documents
 from softcluster.llm.passage_dedup import find_repeated_passages
+from softcluster.llm.quality import score_quality, train_quality_model
 from softcluster.llm.toxicity import score_toxicity, train_toxicity_model
 
 
@@ -95,3 +98,25 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("n_hit") > 0).alias("contaminated"),
         "spans",
     )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality, by a ranking that has not seen the labels of one fold in four."""
+    documents, held_out = read(spark, folder, "documents"), fold(4) == 2
+    model = train_quality_model(documents.where(~held_out), read(spark, folder, "labels").where(~held_out))
+    scores = score_quality(documents, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far apart the sources of each language are, and the terms that set each source apart."""
+    return audit_sources(read(spark, folder, "documents"))
+
+
+def tamper_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof in the manifest of all, with ``n_chars`` raised by one in about every seventh as received."""
+    altered = F.when(fold(7) == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    proofs = prove(build_manifest(read(spark, folder, "documents"), {"n_chars": altered}))
+    siblings = F.translate("path", "<>-", "")
+    verified = (F.col("folded_root") == F.col("root")).alias("verified")
+    return proofs.select("doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", verified)
