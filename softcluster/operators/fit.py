@@ -133,6 +133,9 @@ class PassObserver:
     def on_pass(self, iteration: int, before: ModelSet, after: ModelSet, moved: dict[int, bool], history: list[tuple]) -> None:
         """Called after pass ``iteration`` with ``C(t)``, ``C(t+1)`` and which groups moved."""
 
+    def finish(self) -> None:
+        """Called once the last pass is made."""
+
 
 def fit_groups(
     points: DataFrame,
@@ -143,18 +146,20 @@ def fit_groups(
     observer: PassObserver | None = None,
     sums: Callable[[DataFrame, ModelSet, str, str], DataFrame] | None = None,
     cache: bool = True,
+    stop_after: int | None = None,
 ) -> FitResult:
     """Fit fuzzy c-means for every group of ``initial`` over its rows of ``points``.
 
     ``points`` has the group column ``key`` and the vector column ``features``;
-    ``initial`` holds ``C(0)`` with each group's fuzzifier and smoothing.
+    ``initial`` holds ``C(0)`` with each group's fuzzifier and smoothing, and
+    which groups share the points of one key.
     Parameters and widths must have been validated (see
     :func:`validate_group`).  ``observer`` gets every pass, and its
     ``completed`` history lets a stopped fit resume after its last finished
     pass with the same result.  The rows the passes read are persisted unless
     ``points`` is cached already or ``cache`` is false; pass ``cache=False``
-    when ``points`` is a cheap projection of a held table (such as points
-    replicated once per group), so that only the base rows are kept.
+    when ``points`` is held by the caller.  ``stop_after`` ends every group
+    after so many passes in all, to be continued later.
     """
     sums = sums or fuzzy_sums_arrow
     spark = points.sparkSession
@@ -184,19 +189,20 @@ def fit_groups(
                     converged[g] = True
 
     def running(g):
-        return not converged[g] and iterations[g] < params[g].max_iter
+        return not converged[g] and iterations[g] < params[g].max_iter and (stop_after is None or passes[g] < stop_after)
 
     active = [g for g in params if running(g)]
     cached = None
     if active:
-        work = points.select(key, features)
+        used = sorted({int(initial.points_key(g)) for g in active})
+        work = points.select(key, features).filter(F.col(key).isin(used))
         if cache and not points.is_cached:
             cached = spread(work).persist(StorageLevel.MEMORY_AND_DISK)
             work = cached
     try:
         while active:
-            models = ModelSet({g: current[g] for g in active})
-            subset = work.filter(F.col(key).isin([int(g) for g in active]))
+            models = ModelSet({g: current[g] for g in active}, initial.shares)
+            subset = work.filter(F.col(key).isin(sorted({int(models.points_key(g)) for g in active})))
             rows = sums(subset, models, key, features).collect()
             by_group: dict[int, dict[int, tuple]] = {g: {} for g in active}
             for r in rows:
@@ -239,12 +245,14 @@ def fit_groups(
                     gs = [g for g in active if passes[g] - 1 == t]
                     observer.on_pass(
                         t,
-                        ModelSet({g: before.models[g] for g in gs}),
-                        ModelSet({g: after_models[g] for g in gs}),
+                        ModelSet({g: before.models[g] for g in gs}, initial.shares),
+                        ModelSet({g: after_models[g] for g in gs}, initial.shares),
                         {g: moved_any[g] for g in gs},
                         [r for r in pass_rows if r[0] in gs],
                     )
             active = [g for g in active if running(g)]
+        if observer is not None:
+            observer.finish()
     finally:
         if cached is not None:
             cached.unpersist()

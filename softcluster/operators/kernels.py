@@ -16,7 +16,7 @@ import sys
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -49,8 +49,12 @@ def _memberships(x: np.ndarray, centers: np.ndarray, m: float, smoothing: float)
     return ratios / ratios.sum(axis=1, keepdims=True)
 
 
-def partial_sums(batches, models: dict[int, tuple[np.ndarray, float, float]]):
-    """Per Arrow batch and group: ``k`` rows of ``sum(u^m)`` and ``sum(u^m x)``."""
+def partial_sums(batches, models: dict[int, list[tuple[int, np.ndarray, float, float]]]):
+    """Per Arrow batch and group: ``k`` rows of ``sum(u^m)`` and ``sum(u^m x)``.
+
+    ``models`` lists, by the key of the points, each group over them with its
+    centers, fuzzifier and smoothing; all of them see the same coordinates.
+    """
     for rb in batches:
         if rb.num_rows == 0:
             continue
@@ -60,21 +64,20 @@ def partial_sums(batches, models: dict[int, tuple[np.ndarray, float, float]]):
         flat = feats.flatten().to_numpy(zero_copy_only=False)
         starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
         out_key, out_cluster, out_w, out_v = [], [], [], []
-        for g in np.unique(keys):
-            centers, m, smoothing = models[int(g)]
-            k, d = centers.shape
-            rows = np.nonzero(keys == g)[0]
-            if (lengths[rows] != d).any():
-                raise ValueError(f"group {g} has centers of {d} coordinates but points of other widths")
-            x = flat[starts[rows][:, None] + np.arange(d)]
-            w = _memberships(x, centers, m, smoothing) ** m
-            ws = w.sum(axis=0)
-            vs = w.T @ x
-            for j in range(k):
-                out_key.append(int(g))
-                out_cluster.append(j)
-                out_w.append(float(ws[j]))
-                out_v.append(vs[j].tolist())
+        for key in np.unique(keys):
+            rows = np.nonzero(keys == key)[0]
+            x = None
+            for g, centers, m, smoothing in models[int(key)]:
+                k, d = centers.shape
+                if (lengths[rows] != d).any():
+                    raise ValueError(f"group {g} has centers of {d} coordinates but points of other widths")
+                if x is None:
+                    x = flat[starts[rows][:, None] + np.arange(d)]
+                w = _memberships(x, centers, m, smoothing) ** m
+                out_key += [g] * k
+                out_cluster += range(k)
+                out_w += w.sum(axis=0).tolist()
+                out_v += (w.T @ x).tolist()
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(out_key, pa.int64()),
@@ -102,10 +105,10 @@ def fuzzy_sums_arrow(
     """
     if models.n_doubles() * 8 > BROADCAST_LIMIT_BYTES:
         return fuzzy_sums(points, models, key, features)
-    shipped = {
-        int(g): (np.array(m.centers, dtype=np.float64), float(m.fuzzifier), float(m.smoothing))
-        for g, m in models.models.items()
-    }
+    shipped: dict[int, list] = {}
+    for g, m in models.models.items():
+        centers = np.array(m.centers, dtype=np.float64)
+        shipped.setdefault(int(models.points_key(g)), []).append((int(g), centers, float(m.fuzzifier), float(m.smoothing)))
     width = max((m.width for m in models.models.values()), default=0)
     inputs = points.select(F.col(key).cast("long").alias("key"), F.col(features).alias("features"))
     partial = inputs.mapInArrow(lambda it: partial_sums(it, shipped), PARTIAL_SCHEMA)
@@ -118,6 +121,46 @@ def fuzzy_sums_arrow(
     return merged.select(F.col("key").alias(key), "cluster_id", vector.alias("vector_sum"), "weight_sum")
 
 
+def _first_distinct(batches, n: int):
+    for rb in batches:
+        keys, ids = (rb.column(c).to_numpy(zero_copy_only=False) for c in (0, 1))
+        rows = []
+        for key in np.unique(keys):
+            own = np.nonzero(keys == key)[0]
+            own = own[np.argsort(ids[own], kind="stable")]
+            seen: dict[tuple, int] = {}
+            for at in range(0, len(own), 4 * n):
+                part = own[at : at + 4 * n]
+                for point, x in zip(ids[part].tolist(), rb.column(2).take(pa.array(part)).to_pylist()):
+                    if len(seen) < n:
+                        seen.setdefault(tuple(v + 0.0 for v in x), point)
+                if len(seen) >= n:
+                    break
+            rows += [(int(key), point, list(x)) for x, point in seen.items()]
+        columns = [[r[c] for r in rows] for c in range(3)]
+        types = (pa.int64(), pa.int64(), pa.list_(pa.float64()))
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=["key", "point_id", "features"])
+
+
+def first_distinct_vectors(points: DataFrame, n: int, key: str | None = None) -> dict[int, list[tuple]]:
+    """Per ``key``, the vectors of the first ``n`` points in ``point_id`` order that differ from all earlier ones.
+
+    Each Arrow batch keeps only its own first ``n`` distinct vectors of a key.
+    A vector among the first ``n`` overall is among them wherever its first
+    point lies, so that few rows are shuffled.  Without ``key`` all points
+    count together, under 0.
+    """
+    group = F.col(key).cast("long") if key else F.lit(0).cast("long")
+    vectors = points.select(group.alias("key"), F.col("point_id").cast("long").alias("point_id"), "features")
+    local = vectors.mapInArrow(lambda it: _first_distinct(it, n), "key long, point_id long, features array<double>")
+    firsts = local.groupBy("key", "features").agg(F.min("point_id").alias("point_id"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy("point_id"))
+    found: dict[int, list[tuple]] = {}
+    for r in sorted(firsts.withColumn("_r", place).filter(F.col("_r") <= n).collect(), key=lambda r: (r.key, r.point_id)):
+        found.setdefault(r.key, []).append(tuple(r.features))
+    return found
+
+
 def _smallest_distinct(batches, n: int):
     for rb in batches:
         if rb.num_rows == 0:

@@ -21,6 +21,7 @@ BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
 
 MODEL_SCHEMA = T.StructType(
     [
+        T.StructField("_points_key", T.LongType(), False),
         T.StructField("_model_key", T.LongType(), False),
         T.StructField("_centers", T.ArrayType(T.ArrayType(T.DoubleType(), False), False), False),
         T.StructField("_m", T.DoubleType(), False),
@@ -51,9 +52,17 @@ class Model:
 
 @dataclass
 class ModelSet:
-    """One :class:`Model` per group key."""
+    """One :class:`Model` per group key.
+
+    A group in ``shares`` uses the points of the key given there, so that many
+    models (runs, values of ``k``, restarts) need only one copy of their points.
+    """
 
     models: dict[int, Model] = field(default_factory=dict)
+    shares: dict[int, int] = field(default_factory=dict)
+
+    def points_key(self, group: int) -> int:
+        return self.shares.get(group, group)
 
     def n_doubles(self) -> int:
         return sum(m.k * m.width for m in self.models.values())
@@ -63,7 +72,7 @@ class ModelSet:
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         rows = [
-            (int(key), [[float(v) for v in c] for c in model.centers], float(model.fuzzifier), float(model.smoothing))
+            (int(self.points_key(key)), int(key), [[float(v) for v in c] for c in model.centers], float(model.fuzzifier), float(model.smoothing))
             for key, model in sorted(self.models.items())
         ]
         return spark.createDataFrame(rows, MODEL_SCHEMA)
@@ -90,6 +99,7 @@ def single(model: Model, key: int = 0) -> ModelSet:
 def attach(points: DataFrame, models: ModelSet, key: str | None = "run_id") -> DataFrame:
     """Add ``_centers``, ``_m`` and ``_smoothing`` to every point of a model's group.
 
+    Points that several groups share come out once per group, under its key.
     With ``key=None`` every point gets the one model of the set as literals,
     which Catalyst folds into the projection.
     """
@@ -108,8 +118,8 @@ def attach(points: DataFrame, models: ModelSet, key: str | None = "run_id") -> D
     table = models.to_frame(spark)
     if models.n_doubles() * 8 <= BROADCAST_LIMIT_BYTES:
         table = F.broadcast(table)
-    joined = points.join(table, points[key] == table["_model_key"], "inner")
-    return joined.drop("_model_key")
+    joined = points.join(table, points[key] == table["_points_key"], "inner")
+    return joined.withColumn(key, F.col("_model_key")).drop("_points_key", "_model_key")
 
 
 MODEL_COLUMNS = ["_centers", "_m", "_smoothing"]

@@ -10,9 +10,9 @@
 
 Initial centers come from ``initial_centers`` (``init = 'given'``) or are
 drawn from the run's own points with its ``sample_key`` (``'sample'``).  All
-runs of a request set share one points table keyed by ``run_id``; it is
-staged once in the checkpoint folder and every fit pass advances all runs in
-one job.
+runs of a request set share one points table, staged once in the checkpoint
+folder; runs over the same dataset or the same meter columns use the same rows
+of it.  Every fit pass advances all runs in one job.
 """
 
 from __future__ import annotations
@@ -94,16 +94,26 @@ def load_runs(spark: SparkSession, folder: str) -> list[RunSpec]:
 
 @dataclass
 class Prepared:
-    """Points, widths, counts, initial centers and status of a set of runs."""
+    """Points, widths, counts, initial centers and status of a set of runs.
+
+    ``stored`` has the points of each source once, under the first run that
+    uses it; ``shares`` names that run for every run.
+    """
 
     runs: dict[int, RunSpec]
-    points: DataFrame
+    stored: DataFrame
+    shares: dict[int, int]
     widths: dict[int, int]
     counts: dict[int, int]
     initial: dict[int, list | None]
     reasons: dict[int, str | None]
     extra: dict = field(default_factory=dict)
 
+    @property
+    def points(self) -> DataFrame:
+        """``(run_id, point_id, features)`` of every run."""
+        return _points_by_run(self.stored, self.shares)
+
     def ok(self) -> list[int]:
         return [r for r in sorted(self.runs) if self.reasons[r] is None]
 
@@ -121,7 +131,21 @@ class Prepared:
         )
 
     def ok_points(self) -> DataFrame:
-        return self.points.filter(F.col("run_id").isin(self.ok()))
+        return _points_by_run(self.stored, {r: self.shares[r] for r in self.ok()})
+
+
+def _first_users(runs: list[RunSpec]) -> dict[int, int]:
+    """For each run, the first one that uses the same points."""
+    first: dict[tuple, int] = {}
+    return {r.run_id: first.setdefault((r.source, r.dataset_id, r.feature_cols), r.run_id) for r in runs}
+
+
+def _points_by_run(stored: DataFrame, shares: dict[int, int]) -> DataFrame:
+    """The stored points once for each run that uses them; nothing is stored anew."""
+    if all(run == first for run, first in shares.items()):
+        return stored.filter(F.col("run_id").isin(list(shares)))
+    users = stored.sparkSession.createDataFrame([(first, run) for run, first in shares.items()], "run_id long, _user long")
+    return stored.join(F.broadcast(users), "run_id").select(F.col("_user").alias("run_id"), "point_id", "features")
 
 
 def line_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -198,10 +222,12 @@ def prepare(
         int(r.dataset_id): int(r.declared_dim)
         for r in table(spark, folder, "datasets").select("dataset_id", "declared_dim").collect()
     }
-    points = _run_points(spark, folder, runs, dims)
+    shares = _first_users(runs)
+    stored = _run_points(spark, folder, [r for r in runs if shares[r.run_id] == r.run_id], dims)
     if stage_points and runs:
-        points = stage(points, "run-points")
-    counts = {int(r.run_id): int(r["count"]) for r in points.groupBy("run_id").count().collect()}
+        stored = stage(stored, "run-points")
+    sizes = {int(r.run_id): int(r["count"]) for r in stored.groupBy("run_id").count().collect()}
+    counts = {run: sizes[first] for run, first in shares.items() if first in sizes}
     widths = {}
     for run in runs:
         if run.source == "meter_readings":
@@ -220,7 +246,7 @@ def prepare(
             [(r.run_id, r.params.k, r.sample_key or 0) for r in sampled], "run_id long, k int, seed long"
         )
         drawn = sample_centers(
-            points.filter(F.col("run_id").isin([r.run_id for r in sampled])),
+            _points_by_run(stored, {r.run_id: shares[r.run_id] for r in sampled}),
             params.select("run_id", "k"),
             params.select("run_id", "seed"),
         ).collect()
@@ -236,18 +262,19 @@ def prepare(
         r.run_id: validate_group(r.params, counts.get(r.run_id, 0), widths[r.run_id], initial[r.run_id])
         for r in runs
     }
-    return Prepared({r.run_id: r for r in runs}, points, widths, counts, initial, reasons)
+    return Prepared({r.run_id: r for r in runs}, stored, shares, widths, counts, initial, reasons)
 
 
-def fit_prepared(prepared: Prepared, observer: PassObserver | None = None) -> FitResult:
-    """Fit every valid run of ``prepared`` together."""
+def fit_prepared(prepared: Prepared, observer: PassObserver | None = None, stop_after: int | None = None) -> FitResult:
+    """Fit every valid run of ``prepared`` together, over the stored points; see :func:`fit_groups`."""
     ok = prepared.ok()
     return fit_groups(
-        prepared.ok_points(),
-        prepared.models(ok),
+        prepared.stored,
+        ModelSet(prepared.models(ok).models, prepared.shares),
         {r: prepared.runs[r].params for r in ok},
         key="run_id",
         observer=observer,
+        stop_after=stop_after,
     )
 
 

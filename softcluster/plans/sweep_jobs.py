@@ -5,12 +5,13 @@ from __future__ import annotations
 from contextlib import contextmanager
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from softcluster.ml import FuzzyCMeans, FuzzyCMeansModel
 from softcluster.operators import metrics as M
 from softcluster.operators.fit import FitParams, fit_groups
+from softcluster.operators.kernels import first_distinct_vectors
 from softcluster.operators.model import Model, ModelSet
 from softcluster.operators.scoring import assign_clusters
 from softcluster.plans import runs as R
@@ -23,12 +24,7 @@ HOT_DATASET = 310457
 
 @contextmanager
 def _held(points: DataFrame):
-    """``points`` persisted for the length of a sweep.
-
-    Sweeps replicate every point once per parameter value; holding the base
-    rows and replicating inside each pass keeps one copy in memory instead of
-    one per value.
-    """
+    """``points`` persisted for the length of a sweep, whose models all share them."""
     held = spread(points).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield held
@@ -41,31 +37,17 @@ def _dataset_points(spark: SparkSession, folder: str, dataset_id: int) -> DataFr
     return stage(pts, f"dataset-{dataset_id}")
 
 
-def distinct_seeds(points: DataFrame, k: int) -> list:
-    """Vectors of the first points in ``point_id`` order that differ from all earlier picks.
-
-    The first occurrence of each distinct vector is found with one aggregate;
-    the ``k`` smallest such point ids are then taken, so no more than ``k``
-    rows reach the driver.
-    """
-    firsts = points.groupBy("features").agg(F.min("point_id").alias("point_id"))
-    return [list(r.features) for r in firsts.orderBy("point_id").limit(k).collect()]
-
-
 def k_sweep_validity(spark: SparkSession, folder: str, dataset_id: int = HOT_DATASET, ks=range(2, 9)) -> DataFrame:
     """Fits for several ``k`` of one dataset, side by side, with validity indexes per ``k``."""
     points = _dataset_points(spark, folder, dataset_id)
-    seeds = distinct_seeds(points, max(ks))
+    seeds = first_distinct_vectors(points, max(ks)).get(0, [])
     schema = "k int, iterations int, converged boolean, objective double, partition_coefficient double, xie_beni double"
     usable = [k for k in ks if k <= len(seeds)]
     if not usable:
         return spark.createDataFrame([], schema)
     params = {k: FitParams(k=k, fuzzifier=2.0, max_iter=30, tol=0.001, smoothing=0.001) for k in usable}
-    initial = ModelSet({k: Model(tuple(tuple(c) for c in seeds[:k]), 2.0, 0.001) for k in usable})
-    with _held(points) as held:
-        grouped = _replicate(held, usable)
-        result = fit_groups(grouped, initial, params, cache=False)
-        idx = {int(r.run_id): r for r in M.run_indexes(grouped, result.final).collect()}
+    initial = {k: Model(tuple(seeds[:k]), 2.0, 0.001) for k in usable}
+    result, idx = _sweep(points.withColumn("run_id", F.lit(0).cast("long")), ModelSet(initial, dict.fromkeys(usable, 0)), params)
     sep = M.min_center_separation(result.final)
     rows = [
         (
@@ -84,9 +66,8 @@ def k_sweep_validity(spark: SparkSession, folder: str, dataset_id: int = HOT_DAT
 def k_sweep_by_dataset(spark: SparkSession, folder: str, ks=range(2, 9)) -> DataFrame:
     """The ``k`` sweep of every dataset at once: validity indexes per dataset and ``k``.
 
-    Seeds follow the single-dataset sweep (first distinct vectors in
-    ``point_id`` order), found for all datasets with one aggregate and a
-    per-dataset top-``max(ks)``.  Each (dataset, ``k``) pair is one group of
+    Seeds are the first distinct vectors in ``point_id`` order, as in the
+    single-dataset sweep.  Each (dataset, ``k``) pair is one group of
     ``fit_groups``, so every pass advances all sweeps in a single job.
     """
     schema = (
@@ -94,28 +75,14 @@ def k_sweep_by_dataset(spark: SparkSession, folder: str, ks=range(2, 9)) -> Data
         "partition_coefficient double, xie_beni double"
     )
     points = stage(R.line_points(spark, folder).select("dataset_id", "point_id", "features"), "sweep-points")
-    top = max(ks)
-    firsts = points.groupBy("dataset_id", "features").agg(F.min("point_id").alias("point_id"))
-    w = Window.partitionBy("dataset_id").orderBy("point_id")
-    picked = firsts.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= top).collect()
-    seeds: dict[int, list] = {}
-    for r in sorted(picked, key=lambda r: (r.dataset_id, r._r)):
-        seeds.setdefault(int(r.dataset_id), []).append(tuple(r.features))
+    seeds = first_distinct_vectors(points, max(ks), key="dataset_id")
     groups = [(d, k) for d in sorted(seeds) for k in ks if k <= len(seeds[d])]
     if not groups:
         return spark.createDataFrame([], schema)
     params = {g: FitParams(k=k, fuzzifier=2.0, max_iter=30, tol=0.001, smoothing=0.001) for g, (_, k) in enumerate(groups)}
-    initial = ModelSet({g: Model(tuple(seeds[d][:k]), 2.0, 0.001) for g, (d, k) in enumerate(groups)})
-    keys_of: dict[int, list[int]] = {}
-    for g, (d, _) in enumerate(groups):
-        keys_of.setdefault(d, []).append(g)
-    lookup = F.create_map(
-        *[x for d, gs in keys_of.items() for x in (F.lit(d).cast("long"), F.array(*[F.lit(g).cast("long") for g in gs]))]
-    )
-    with _held(points) as held:
-        grouped = held.select(F.explode(lookup[F.col("dataset_id")]).alias("run_id"), "point_id", "features")
-        result = fit_groups(grouped, initial, params, cache=False)
-        idx = {int(r.run_id): r for r in M.run_indexes(grouped, result.final).collect()}
+    initial = {g: Model(tuple(seeds[d][:k]), 2.0, 0.001) for g, (d, k) in enumerate(groups)}
+    shares = {g: d for g, (d, _) in enumerate(groups)}
+    result, idx = _sweep(points.withColumnRenamed("dataset_id", "run_id"), ModelSet(initial, shares), params)
     sep = M.min_center_separation(result.final)
     rows = [
         (
@@ -133,11 +100,12 @@ def k_sweep_by_dataset(spark: SparkSession, folder: str, ks=range(2, 9)) -> Data
     return spark.createDataFrame(rows, schema)
 
 
-def _replicate(points: DataFrame, keys: list) -> DataFrame:
-    """The points once per group key (a small literal array, exploded in place)."""
-    return points.select(
-        F.explode(F.array(*[F.lit(int(g)).cast("long") for g in keys])).alias("run_id"), "point_id", "features"
-    )
+def _sweep(points: DataFrame, initial: ModelSet, params: dict[int, FitParams]) -> tuple:
+    """Fits all models over their shared points; also gives each model's indexes at its final centers."""
+    with _held(points) as held:
+        result = fit_groups(held, initial, params, cache=False)
+        final = ModelSet(result.final.models, initial.shares)
+        return result, {int(r.run_id): r for r in M.run_indexes(held, final).collect()}
 
 
 def fuzzifier_sweep(spark: SparkSession, folder: str, run_id: int = 502, ms=(1.5, 2.0, 3.0, 5.0, 10.0)) -> DataFrame:
@@ -147,16 +115,11 @@ def fuzzifier_sweep(spark: SparkSession, folder: str, run_id: int = 502, ms=(1.5
     if run_id not in prepared.ok():
         return spark.createDataFrame([], schema)
     base = prepared.runs[run_id].params
-    points = prepared.points.filter(F.col("run_id") == run_id).select("point_id", "features")
-    keys = list(range(len(ms)))
+    keys = range(len(ms))
     params = {i: FitParams(base.k, float(ms[i]), base.max_iter, base.tol, base.smoothing) for i in keys}
-    initial = ModelSet(
-        {i: Model(tuple(tuple(c) for c in prepared.initial[run_id]), float(ms[i]), base.smoothing) for i in keys}
-    )
-    with _held(points) as held:
-        grouped = _replicate(held, keys)
-        result = fit_groups(grouped, initial, params, cache=False)
-        idx = {int(r.run_id): r for r in M.run_indexes(grouped, result.final).collect()}
+    centers = tuple(tuple(c) for c in prepared.initial[run_id])
+    initial = {i: Model(centers, float(ms[i]), base.smoothing) for i in keys}
+    result, idx = _sweep(prepared.stored, ModelSet(initial, dict.fromkeys(keys, run_id)), params)
     rows = [
         (float(ms[i]), result.iterations[i], result.converged[i], idx[i].objective, idx[i].partition_coefficient, result.moves(i))
         for i in keys

@@ -1,17 +1,18 @@
 """Per-pass outputs of a fit: memberships, centers, cluster members and history.
 
-Layout under an output root (one root serves many runs, split by ``run_id``):
+Layout under an output root, which serves many runs:
 
-* ``memberships/iteration=t`` — every pass, scored against ``C(t)``;
-* ``centers/iteration=t`` — passes that moved a center, ``C(t+1)`` in cluster order;
-* ``clusters/iteration=t`` — the same passes, points by nearest center of
-  ``C(t+1)``, partitioned by ``cluster_id`` (empty clusters get no folder);
-* ``history/iteration=t`` — written last; it marks the pass as complete.
+* ``memberships/iteration=t/run_id=r``: every pass, scored against ``C(t)``;
+* ``centers/iteration=t/run_id=r``: passes that moved a center, ``C(t+1)`` in cluster order;
+* ``clusters/iteration=t/run_id=r/cluster_id=j``: the same passes, points by
+  nearest center of ``C(t+1)`` (empty clusters get no folder);
+* ``history/iteration=t/run_id=r``: put in place last; it marks the pass of that run as complete.
 
 Each output is written to a fresh side folder and renamed into place, so an
 output either exists whole or not at all.  An existing output is an error,
-except when resuming: outputs already in place are then left as they are,
-since a pass recomputed from the same centers gives the same rows.
+except when resuming: every run then goes on after its own last complete pass,
+whose outputs stay as they are.  What a stopped fit left of a pass without
+history is moved to ``_replaced`` and written anew.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from softcluster.functions.format import bracketed_text, java_vector_text
 from softcluster.operators.fit import HISTORY_SCHEMA, PassObserver
-from softcluster.operators.model import ModelSet
+from softcluster.operators.model import Model, ModelSet
 from softcluster.operators.scoring import assign_clusters, memberships
 
 
@@ -61,67 +62,135 @@ def write_once(df: DataFrame, path: str, fmt: str, partition_by: list[str] | Non
     return True
 
 
-def write_memberships(scored: DataFrame, path: str, fmt: str = "parquet", resume: bool = False) -> bool:
-    """Memberships of one pass; text lines look like ``[u0, u1, ...]``."""
-    if fmt == "text":
-        scored = scored.select("run_id", bracketed_text(F.col("membership")).alias("value"))
-    return write_once(scored, path, fmt, ["run_id"], resume)
+KINDS = ("memberships", "centers", "clusters", "history")
 
 
-def write_centers(centers: DataFrame, path: str, fmt: str = "parquet", resume: bool = False) -> bool:
-    """Centers of one pass, one small file in cluster order; text lines are comma-joined."""
-    ordered = centers.coalesce(1).sortWithinPartitions("run_id", "cluster_id")
-    if fmt == "text":
-        ordered = ordered.select("run_id", java_vector_text(F.col("center")).alias("value"))
-    return write_once(ordered, path, fmt, ["run_id"], resume)
+def write_models(models: ModelSet, spark: SparkSession, path: str) -> str:
+    """Save fitted models as one small table, a row per group and cluster; an existing one is an error."""
+    rows = [
+        (int(g), j, [float(v) for v in c], float(m.fuzzifier), float(m.smoothing))
+        for g, m in sorted(models.models.items())
+        for j, c in enumerate(m.centers)
+    ]
+    schema = "run_id long, cluster_id int, center array<double>, fuzzifier double, smoothing double"
+    write_once(spark.createDataFrame(rows, schema).coalesce(1), path, "parquet")
+    return path
 
 
-def write_clusters(assigned: DataFrame, path: str, fmt: str = "parquet", resume: bool = False) -> bool:
-    """Points of each cluster in their own folder, written in one scan."""
-    if fmt == "text":
-        assigned = assigned.select("run_id", "cluster_id", java_vector_text(F.col("features")).alias("value"))
-    return write_once(assigned, path, fmt, ["run_id", "cluster_id"], resume)
+def read_models(spark: SparkSession, path: str) -> ModelSet:
+    """The models that :func:`write_models` has saved."""
+    found: dict[int, list] = {}
+    for r in spark.read.parquet(path).orderBy("run_id", "cluster_id").collect():
+        found.setdefault(int(r.run_id), []).append(r)
+    return ModelSet({g: Model(tuple(tuple(r.center) for r in rs), rs[0].fuzzifier, rs[0].smoothing) for g, rs in found.items()})
+
+
+def _gathered(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows of the same ``keys`` brought together, so that the number of files follows the size of the data.
+
+    Adaptive execution splits the rows of a key that is too large for one file and joins small ones.
+    """
+    return df.hint("rebalance", *keys)
 
 
 class FitOutputs(PassObserver):
-    """Writes every pass of a fit under ``root``; ``points`` is ``(run_id, point_id, features)``."""
+    """Writes the passes of a fit under ``root``; ``points`` is ``(run_id, point_id, features)``.
+
+    The outputs of ``every`` passes are written together, in one scan of the
+    points for each kind; a stopped fit repeats at most that many passes.
+    ``kinds`` limits what is written; ``history`` always is.
+    """
 
-    def __init__(self, points: DataFrame, root: str, fmt: str = "parquet", resume: bool = False):
+    def __init__(
+        self, points: DataFrame, root: str, fmt: str = "parquet", resume: bool = False, every: int = 5, kinds: tuple[str, ...] = KINDS
+    ):
         self.points = points
         self.root = root.rstrip("/")
         self.fmt = fmt
         self.resume = resume
+        self.every = every
+        self.kinds = kinds
         self.spark = points.sparkSession
-
-    def _path(self, kind: str, t: int) -> str:
-        return f"{self.root}/{kind}/iteration={t}"
+        self.waiting: list[tuple] = []
+        self.calls = 0
 
     def completed(self) -> dict[int, list[tuple]]:
-        if not self.resume or not path_exists(self.spark, f"{self.root}/history"):
+        if not self.resume:
+            for kind in KINDS:
+                if path_exists(self.spark, f"{self.root}/{kind}"):
+                    raise FileExistsError(f"output already exists: {self.root}/{kind}")
+            return {}
+        if not path_exists(self.spark, f"{self.root}/history"):
             return {}
-        rows = self.spark.read.parquet(f"{self.root}/history").collect()
         out: dict[int, list[tuple]] = {}
-        for r in rows:
-            out.setdefault(int(r.run_id), []).append(
-                (int(r.run_id), int(r.iteration), int(r.cluster_id), list(r.center), r.shift, bool(r.moved))
-            )
+        for r in self.history().collect():
+            out.setdefault(r.run_id, []).append((r.run_id, r.iteration, r.cluster_id, list(r.center), r.shift, r.moved))
         return out
 
+    def history(self) -> DataFrame:
+        """The history table as written so far."""
+        if not path_exists(self.spark, f"{self.root}/history"):
+            return self.spark.createDataFrame([], HISTORY_SCHEMA)
+        return self.spark.read.schema(HISTORY_SCHEMA).parquet(f"{self.root}/history").select(HISTORY_SCHEMA.names)
+
     def on_pass(self, iteration, before: ModelSet, after: ModelSet, moved, history) -> None:
-        runs = before.keys()
-        pts = self.points.filter(F.col("run_id").isin(runs))
-        scored = memberships(pts, before).select("run_id", "point_id", "membership")
-        write_memberships(scored, self._path("memberships", iteration), self.fmt, self.resume)
-        moved_runs = [r for r in runs if moved[r]]
-        if moved_runs:
-            new = ModelSet({r: after.models[r] for r in moved_runs})
-            write_centers(new.centers_frame(self.spark), self._path("centers", iteration), self.fmt, self.resume)
-            assigned = assign_clusters(pts.filter(F.col("run_id").isin(moved_runs)), new)
-            write_clusters(
-                assigned.select("run_id", "cluster_id", "point_id", "features"),
-                self._path("clusters", iteration),
-                self.fmt,
-                self.resume,
-            )
-        hist = self.spark.createDataFrame(history, HISTORY_SCHEMA).drop("iteration")
-        write_once(hist.coalesce(1), self._path("history", iteration), "parquet", None, self.resume)
+        for run in before.keys():
+            rows = [r for r in history if r[0] == run]
+            self.waiting.append((run, iteration, before.points_key(run), before.models[run], after.models[run] if moved[run] else None, rows))
+        self.calls += 1
+        if self.calls % self.every == 0:
+            self.finish()
+
+    def finish(self) -> None:
+        if not self.waiting:
+            return
+        waiting, self.waiting = self.waiting, []
+        # Each run and pass is a model of its own over the run's points.
+        shares = {i: w[2] for i, w in enumerate(waiting)}
+        before = ModelSet({i: w[3] for i, w in enumerate(waiting)}, shares)
+        after = ModelSet({i: w[4] for i, w in enumerate(waiting) if w[4]}, shares)
+        names = self.spark.createDataFrame([(i, w[0], w[1]) for i, w in enumerate(waiting)], "_pass long, run_id long, iteration int")
+        points = self.points.withColumnRenamed("run_id", "_pass")
+
+        def named(df: DataFrame, *columns: str) -> DataFrame:
+            return df.join(F.broadcast(names), "_pass").select("iteration", "run_id", *columns)
+
+        if "memberships" in self.kinds:
+            scored = named(memberships(points, before, key="_pass"), "point_id", "membership")
+            self._write("memberships", _gathered(scored, ["iteration", "run_id"]), "membership", bracketed_text, waiting)
+        if after.models and "centers" in self.kinds:
+            centers = named(after.centers_frame(self.spark, "_pass"), "cluster_id", "center")
+            ordered = centers.coalesce(1).sortWithinPartitions("iteration", "run_id", "cluster_id")
+            self._write("centers", ordered, "center", java_vector_text, waiting)
+        if after.models and "clusters" in self.kinds:
+            assigned = named(assign_clusters(points, after, key="_pass"), "cluster_id", "point_id", "features")
+            keys = ["iteration", "run_id", "cluster_id"]
+            self._write("clusters", _gathered(assigned, keys), "features", java_vector_text, waiting, keys)
+        rows = self.spark.createDataFrame([r for w in waiting for r in w[5]], HISTORY_SCHEMA)
+        self._write("history", rows.coalesce(1), None, None, waiting)
+
+    def _write(self, kind: str, df: DataFrame, column: str | None, as_text, waiting: list, keys: list[str] = ["iteration", "run_id"]) -> None:
+        """Writes one kind of output of all waiting passes to a side folder, then moves each run's pass into place."""
+        unique = uuid.uuid4().hex
+        side = f"{self.root}/_writing-{unique}"
+        if self.fmt == "text" and column:
+            df.select(*keys, as_text(F.col(column)).alias("value")).write.partitionBy(*keys).text(side)
+        else:
+            df.write.partitionBy(*keys).parquet(side)
+        fs, side_path = _fs(self.spark, side)
+        for run, iteration, *_ in waiting:
+            part = f"iteration={iteration}/run_id={run}"
+            made, place = (_fs(self.spark, f"{top}/{part}")[1] for top in (side, f"{self.root}/{kind}"))
+            if fs.exists(place):
+                if not self.resume:
+                    raise FileExistsError(f"output already exists: {place}")
+                self._move(fs, place, _fs(self.spark, f"{self.root}/_replaced/{unique}/{kind}/{part}")[1])
+            if fs.exists(made):
+                self._move(fs, made, place)
+        fs.delete(side_path, True)
+
+    @staticmethod
+    def _move(fs, source, target) -> None:
+        fs.mkdirs(target.getParent())
+        if not fs.rename(source, target):
+            raise OSError(f"could not move {source} to {target}")
