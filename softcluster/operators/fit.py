@@ -115,6 +115,19 @@ class FitResult:
         """Final centers, long form, with the group's ``iterations`` and ``converged``."""
         return self.final.centers_frame(spark, key).join(self.status_frame(spark, key), [key], "inner")
 
+    def passes(self, group: int) -> int:
+        """Passes made for ``group``, a last one that moved nothing included."""
+        return len({row[1] for row in self.history if row[0] == group})
+
+    def difference(self, other: "FitResult", relative: float = 1e-9) -> str | None:
+        """The first group whose outcome is not that of ``other``; sums in another order may differ by ``relative``."""
+        for g, model in self.final.models.items():
+            same = (self.iterations[g], self.converged[g]) == (other.iterations[g], other.converged[g])
+            pairs = [(a, b) for c, d in zip(model.centers, other.final.models[g].centers) for a, b in zip(c, d)]
+            if not same or not all(math.isclose(a, b, rel_tol=relative, abs_tol=relative) for a, b in pairs):
+                return f"group {g}"
+        return None
+
     def moves(self, group: int) -> int:
         return sum(1 for row in self.history if row[0] == group and row[5])
 

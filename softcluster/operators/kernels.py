@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from softcluster.functions.vectors import element_sums, trimmed_vector
 from softcluster.operators.centers import fuzzy_sums
 from softcluster.operators.model import BROADCAST_LIMIT_BYTES, ModelSet
+from softcluster.operators.scoring import memberships
 from softcluster.storage import spread
 
 # The task code is shipped by value, so executors need NumPy and PyArrow but
@@ -39,45 +40,62 @@ PARTIAL_SCHEMA = T.StructType(
 )
 
 
-def _memberships(x: np.ndarray, centers: np.ndarray, m: float, smoothing: float) -> np.ndarray:
+#: For each key of the points, the groups over them: group, centers, fuzzifier, smoothing.
+Shipped = dict[int, list[tuple[int, np.ndarray, float, float]]]
+
+
+def _distances(x: np.ndarray, centers: np.ndarray) -> np.ndarray:
     dist = np.empty((x.shape[0], centers.shape[0]))
     for j in range(centers.shape[0]):
         diff = x - centers[j]
         dist[:, j] = np.sqrt(np.einsum("ij,ij->i", diff, diff))
+    return dist
+
+
+def _memberships(dist: np.ndarray, m: float, smoothing: float) -> np.ndarray:
     shifted = dist + smoothing
     ratios = (shifted.min(axis=1, keepdims=True) / shifted) ** (2.0 / (m - 1.0))
     return ratios / ratios.sum(axis=1, keepdims=True)
 
 
-def partial_sums(batches, models: dict[int, list[tuple[int, np.ndarray, float, float]]]):
-    """Per Arrow batch and group: ``k`` rows of ``sum(u^m)`` and ``sum(u^m x)``.
-
-    ``models`` lists, by the key of the points, each group over them with its
-    centers, fuzzifier and smoothing; all of them see the same coordinates.
-    """
+def _ship(models: ModelSet) -> Shipped:
+    shipped: Shipped = {}
+    for g, m in models.models.items():
+        centers = np.array(m.centers, dtype=np.float64)
+        shipped.setdefault(int(models.points_key(g)), []).append((int(g), centers, float(m.fuzzifier), float(m.smoothing)))
+    return shipped
+
+
+def _groups(keys: pa.Array, feats: pa.ListArray, models: Shipped):
+    """Each group over the points of a batch: its rows, their coordinates, and its model."""
+    keys = keys.to_numpy(zero_copy_only=False)
+    lengths = feats.value_lengths().to_numpy(zero_copy_only=False)
+    flat = feats.flatten().to_numpy(zero_copy_only=False)
+    starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
+    for key in np.unique(keys):
+        rows = np.nonzero(keys == key)[0]
+        x = None
+        for g, centers, m, smoothing in models.get(int(key), []):
+            d = centers.shape[1]
+            if (lengths[rows] != d).any():
+                raise ValueError(f"group {g} has centers of {d} coordinates but points of other widths")
+            if x is None:
+                x = flat[starts[rows][:, None] + np.arange(d)]
+            yield rows, x, g, centers, m, smoothing
+
+
+def partial_sums(batches, models: Shipped):
+    """Per Arrow batch and group: ``k`` rows of ``sum(u^m)`` and ``sum(u^m x)``."""
     for rb in batches:
         if rb.num_rows == 0:
             continue
-        keys = rb.column(0).to_numpy(zero_copy_only=False)
-        feats = rb.column(1)
-        lengths = feats.value_lengths().to_numpy(zero_copy_only=False)
-        flat = feats.flatten().to_numpy(zero_copy_only=False)
-        starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
         out_key, out_cluster, out_w, out_v = [], [], [], []
-        for key in np.unique(keys):
-            rows = np.nonzero(keys == key)[0]
-            x = None
-            for g, centers, m, smoothing in models[int(key)]:
-                k, d = centers.shape
-                if (lengths[rows] != d).any():
-                    raise ValueError(f"group {g} has centers of {d} coordinates but points of other widths")
-                if x is None:
-                    x = flat[starts[rows][:, None] + np.arange(d)]
-                w = _memberships(x, centers, m, smoothing) ** m
-                out_key += [g] * k
-                out_cluster += range(k)
-                out_w += w.sum(axis=0).tolist()
-                out_v += (w.T @ x).tolist()
+        for _, x, g, centers, m, smoothing in _groups(rb.column(0), rb.column(1), models):
+            w = _memberships(_distances(x, centers), m, smoothing) ** m
+            out_key += [g] * len(centers)
+            out_cluster += range(len(centers))
+            out_w += w.sum(axis=0).tolist()
+            out_v += (w.T @ x).tolist()
         yield pa.RecordBatch.from_arrays(
             [
                 pa.array(out_key, pa.int64()),
@@ -105,10 +123,7 @@ def fuzzy_sums_arrow(
     """
     if models.n_doubles() * 8 > BROADCAST_LIMIT_BYTES:
         return fuzzy_sums(points, models, key, features)
-    shipped: dict[int, list] = {}
-    for g, m in models.models.items():
-        centers = np.array(m.centers, dtype=np.float64)
-        shipped.setdefault(int(models.points_key(g)), []).append((int(g), centers, float(m.fuzzifier), float(m.smoothing)))
+    shipped = _ship(models)
     width = max((m.width for m in models.models.values()), default=0)
     inputs = points.select(F.col(key).cast("long").alias("key"), F.col(features).alias("features"))
     partial = inputs.mapInArrow(lambda it: partial_sums(it, shipped), PARTIAL_SCHEMA)
@@ -121,6 +136,43 @@ def fuzzy_sums_arrow(
     return merged.select(F.col("key").alias(key), "cluster_id", vector.alias("vector_sum"), "weight_sum")
 
 
+def _score(batches, models: Shipped, columns: tuple[str, ...]):
+    for rb in batches:
+        if rb.num_rows == 0:
+            continue
+        for rows, x, g, centers, m, smoothing in _groups(rb.column(0), rb.column(2), models):
+            dist = _distances(x, centers)
+            out = {"key": pa.array(np.full(len(rows), g)), "point_id": rb.column(1).take(pa.array(rows))}
+            if "features" in columns:
+                out["features"] = rb.column(2).take(pa.array(rows))
+            if "label" in columns:
+                out["label"] = pa.array(dist.argmin(axis=1).astype(np.int32))
+            if "membership" in columns:
+                borders = pa.array(np.arange(len(rows) + 1, dtype=np.int32) * len(centers))
+                out["membership"] = pa.ListArray.from_arrays(borders, pa.array(_memberships(dist, m, smoothing).ravel()))
+            yield pa.RecordBatch.from_pydict(out)
+
+
+SCORES = {"features": "array<double>", "label": "int", "membership": "array<double>"}
+
+
+def score_points(points: DataFrame, models: ModelSet, columns: tuple[str, ...] = ("label", "membership"), key: str = "run_id") -> DataFrame:
+    """``key``, ``point_id`` and the chosen ``columns`` (of ``SCORES``) of every point and group over it.
+
+    The same values as :func:`softcluster.operators.scoring.memberships`, for
+    whole tables: NumPy scores a batch of points at a time, and points that
+    many groups share are read once.
+    """
+    if models.n_doubles() * 8 > BROADCAST_LIMIT_BYTES:
+        return memberships(points, models, key).select(key, "point_id", *[c for c in SCORES if c in columns])
+    shipped = _ship(models)
+    fields = ", ".join(f"{c} {t}" for c, t in SCORES.items() if c in columns)
+    inputs = points.select(F.col(key).cast("long").alias("key"), "point_id", "features")
+    kind = points.schema["point_id"].dataType.simpleString()
+    scored = inputs.mapInArrow(lambda it: _score(it, shipped, columns), f"key long, point_id {kind}, {fields}")
+    return scored.withColumnRenamed("key", key)
+
+
 def _first_distinct(batches, n: int):
     for rb in batches:
         keys, ids = (rb.column(c).to_numpy(zero_copy_only=False) for c in (0, 1))

@@ -9,10 +9,13 @@ from softcluster.functions.tokens import all_finite
 from softcluster.functions.vectors import euclidean
 from softcluster.operators.centers import fuzzy_sums, weighted_vector_sum
 from softcluster.operators.fit import FitParams, fit_groups
-from softcluster.operators.kernels import smallest_distinct_vectors
+from softcluster.operators.kernels import first_distinct_vectors, smallest_distinct_vectors
 from softcluster.operators.model import Model, ModelSet
-from softcluster.operators.scoring import assign_clusters
+from softcluster.operators.scaling import standardize
+from softcluster.operators.scoring import assign_clusters, memberships
 from softcluster.plans.tables import table
+from softcluster.sinks import write_once
+from softcluster.storage import scratch_path, stage
 
 
 def _single_group(points: DataFrame) -> DataFrame:
@@ -172,3 +175,37 @@ def embedding_cluster_label_counts(spark: SparkSession, folder: str) -> DataFram
     return assigned.groupBy("cluster_id", "label").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+
+
+def customer_soft_segments(spark: SparkSession, folder: str, k: int = 5, root: str | None = None) -> DataFrame:
+    """Soft segments of customers by recency, number and total price of their orders.
+
+    The three measures are standardized over all customers, so that none of
+    them rules the distances and currency does not matter.  Each segment's
+    center, in days, orders and money, is written with its number of customers
+    under ``root``.  Orders without customer, date or finite price are ignored.
+    """
+    price = F.col("o_totalprice")
+    orders = table(spark, folder, "orders").where(
+        F.col("o_custkey").isNotNull() & F.col("o_orderdate").isNotNull() & price.isNotNull() & ~F.isnan(price) & (F.abs(price) != float("inf"))
+    )
+    day = F.col("o_orderdate").cast("date")
+    customers = orders.groupBy(F.col("o_custkey").alias("custkey")).agg(
+        F.max(day).alias("last_day"), F.count("*").alias("n_orders"), F.sum(price).alias("spend")
+    )
+    customers = stage(customers, "customers")
+    latest = customers.agg(F.max("last_day")).first()[0]
+    measured = customers.select("custkey", F.datediff(F.lit(latest).cast("date"), "last_day").alias("recency_days"), "n_orders", "spend")
+    points, scale = standardize(measured, ["recency_days", "n_orders", "spend"])
+    points = points.withColumn("run_id", F.lit(0).cast("long"))
+    seeds = first_distinct_vectors(points.withColumnRenamed("custkey", "point_id"), k).get(0, [])
+    if len(seeds) < k:
+        return spark.createDataFrame([], "custkey long, recency_days int, n_orders long, spend double, label int, membership array<double>")
+    params = FitParams(k=k, fuzzifier=2.0, max_iter=30, tol=0.001, smoothing=0.001)
+    result = fit_groups(points, ModelSet({0: Model(tuple(seeds), params.fuzzifier, params.smoothing)}), {0: params})
+    scored = memberships(points, result.final).select("custkey", "recency_days", "n_orders", "spend", "label", "membership")
+    sizes = {r.label: r["count"] for r in scored.groupBy("label").count().collect()}
+    segments = [(j, *scale.restore(c), sizes.get(j, 0)) for j, c in enumerate(result.final.models[0].centers)]
+    schema = "cluster_id int, recency_days double, n_orders double, spend double, n_customers long"
+    write_once(spark.createDataFrame(segments, schema).coalesce(1), f"{root or scratch_path(spark, 'customer-segments')}/segments", "parquet")
+    return scored

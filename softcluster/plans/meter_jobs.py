@@ -6,10 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from softcluster.functions.vectors import element_sums
-from softcluster.operators.scoring import memberships
+from softcluster.operators.imputation import impute_missing
+from softcluster.operators.model import single
+from softcluster.operators.scoring import assign_clusters, memberships
 from softcluster.plans import runs as R
 from softcluster.plans.tables import table
+from softcluster.sinks import write_models
 from softcluster.sources import meters
+from softcluster.storage import scratch_path, stage
 
 
 def assemble_meter_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,3 +79,69 @@ def reading_outlier_scores(spark: SparkSession, folder: str, run_id: int = 509,
     ).orderBy(F.col("score").desc(), F.col("reading_id").asc()).limit(top)
     w = Window.orderBy(F.col("score").desc(), F.col("reading_id").asc())
     return ranked.select(F.row_number().over(w).cast("int").alias("rank"), "reading_id", "device_id", "cluster_id", "score")
+
+
+def _feature_columns(spark: SparkSession, folder: str, run_id: int) -> list[str]:
+    return list(next(r.feature_cols for r in R.load_runs(spark, folder) if r.run_id == run_id))
+
+
+def impute_missing_measures(spark: SparkSession, folder: str, run_id: int = 509) -> DataFrame:
+    """Distinct readings with their missing measures filled from the clusters of the complete ones.
+
+    Null, NaN and infinite measures are missing.  Without complete readings,
+    or any known measure, they come out null.
+    """
+    columns = _feature_columns(spark, folder, run_id)
+    finite = [F.when(~F.isnan(c) & (F.abs(c) != float("inf")), F.col(c)) for c in columns]
+    firsts = meters.first_deliveries(table(spark, folder, "meter_readings"), columns)
+    readings = stage(firsts.select("reading_id", F.array(*finite).alias("features")), "readings")
+    fitted = R.fit_over(readings.where(~F.exists("features", lambda v: v.isNull())), folder, run_id)
+    filled = impute_missing(readings, fitted.final.models[0]) if fitted else readings.withColumn("n_imputed", F.lit(0))
+    return filled.select("reading_id", *[F.col("features")[i].alias(c) for i, c in enumerate(columns)], "n_imputed")
+
+
+WEEK_SECONDS = 7 * 24 * 3600
+#: 1970-01-05, the first Monday after the epoch.
+FIRST_MONDAY = 4 * 24 * 3600
+
+
+def meter_model_drift(
+    spark: SparkSession, folder: str, run_id: int = 509, until: str = "2026-10-05 00:00:00+00:00", root: str | None = None
+) -> DataFrame:
+    """How later readings spread over the clusters of those before ``until``, week by week.
+
+    Per week (Monday, UTC) and cluster: number and share of readings and their
+    mean distance to the center, beside the same for the baseline.  Rising
+    distances or shifted shares say that the model should be fitted anew.  The
+    baseline model is saved under ``root``.
+    """
+    schema = (
+        "week_start timestamp, cluster_id int, n_readings long, share double, mean_distance double, "
+        "baseline_share double, baseline_distance double"
+    )
+    columns = _feature_columns(spark, folder, run_id)
+    first = F.min(F.struct("received_at", *columns, "read_at")).alias("first")
+    chosen = table(spark, folder, "meter_readings").groupBy("reading_id").agg(first).select("reading_id", "first.*")
+    early = (F.col("read_at") < F.to_timestamp(F.lit(until))).alias("early")
+    readings = stage(chosen.select("read_at", early, meters.coordinates(columns).alias("features")), "readings")
+    fitted = R.fit_over(readings.where("early"), folder, run_id)
+    if fitted is None:
+        return spark.createDataFrame([], schema)
+    model = fitted.final.models[0]
+    write_models(single(model, run_id), spark, f"{root or scratch_path(spark, 'meter-baseline')}/model")
+    monday = F.floor((F.unix_seconds("read_at") - FIRST_MONDAY) / WEEK_SECONDS) * WEEK_SECONDS + FIRST_MONDAY
+    week = F.when(~F.col("early"), F.timestamp_seconds(monday)).alias("week_start")
+    sizes = (
+        assign_clusters(readings, single(model), key=None)
+        .groupBy(week, "cluster_id")
+        .agg(F.count("*").alias("n_readings"), F.avg("distance").alias("mean_distance"))
+    )
+    clusters = F.explode(F.sequence(F.lit(0), F.lit(model.k - 1))).alias("cluster_id")
+    weeks = sizes.groupBy("week_start").agg(F.sum("n_readings").alias("total")).select("week_start", "total", clusters)
+    same = weeks["week_start"].eqNullSafe(sizes["week_start"]) & (weeks["cluster_id"] == sizes["cluster_id"])
+    n = F.coalesce("n_readings", F.lit(0)).alias("n_readings")
+    shares = weeks.join(sizes, same, "left").select(weeks["week_start"], weeks["cluster_id"], n, (n / F.col("total")).alias("share"), "mean_distance")
+    baseline = shares.where("week_start is null").select(
+        "cluster_id", F.col("share").alias("baseline_share"), F.col("mean_distance").alias("baseline_distance")
+    )
+    return shares.where("week_start is not null").join(baseline, "cluster_id").select("week_start", "cluster_id", n, "share", "mean_distance", "baseline_share", "baseline_distance")

@@ -30,6 +30,7 @@ from softcluster.operators.fit import (
     FitParams,
     FitResult,
     PassObserver,
+    fit,
     fit_groups,
     validate_group,
 )
@@ -278,6 +279,21 @@ def fit_prepared(prepared: Prepared, observer: PassObserver | None = None, stop_
     )
 
 
+def fit_over(points: DataFrame, folder: str, run_id: int) -> FitResult | None:
+    """Fit a given-init run over other ``points`` than its own, such as part of them; ``None`` if that cannot be done.
+
+    The result has one group, 0.
+    """
+    spark = points.sparkSession
+    run = next((r for r in load_runs(spark, folder) if r.run_id == run_id), None)
+    if run is None:
+        return None
+    centers = _given_centers(spark, folder, [run_id])[run_id]
+    if validate_group(run.params, points.limit(1).count(), len(run.feature_cols or ()), centers):
+        return None
+    return fit(points, centers, run.params)
+
+
 def text_runs(run: RunSpec) -> bool:
     """Runs over point lines with given initial centers."""
     return run.source == "point_lines" and run.init == "given"

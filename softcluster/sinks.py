@@ -6,7 +6,7 @@ Layout under an output root, which serves many runs:
 * ``centers/iteration=t/run_id=r``: passes that moved a center, ``C(t+1)`` in cluster order;
 * ``clusters/iteration=t/run_id=r/cluster_id=j``: the same passes, points by
   nearest center of ``C(t+1)`` (empty clusters get no folder);
-* ``history/iteration=t/run_id=r``: put in place last; it marks the pass of that run as complete.
+* ``history``: a small file per write, put in place last; a pass of a run is complete once it is in there.
 
 Each output is written to a fresh side folder and renamed into place, so an
 output either exists whole or not at all.  An existing output is an error,
@@ -18,14 +18,15 @@ history is moved to ``_replaced`` and written anew.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from softcluster.functions.format import bracketed_text, java_vector_text
 from softcluster.operators.fit import HISTORY_SCHEMA, PassObserver
+from softcluster.operators.kernels import score_points
 from softcluster.operators.model import Model, ModelSet
-from softcluster.operators.scoring import assign_clusters, memberships
 
 
 def _fs(spark: SparkSession, path: str):
@@ -93,6 +94,32 @@ def _gathered(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.hint("rebalance", *keys)
 
 
+def _write_parts(df: DataFrame, path: str, keys: list[str], column: str, as_text: Callable[[Column], Column], fmt: str) -> None:
+    if fmt == "text":
+        df.select(*keys, as_text(F.col(column)).alias("value")).write.partitionBy(*keys).text(path)
+    else:
+        df.write.partitionBy(*keys).parquet(path)
+
+
+def write_memberships(scored: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Memberships (iteration, run_id, point_id, membership); text lines look like ``[u0, u1, ...]``."""
+    keys = ["iteration", "run_id"]
+    _write_parts(_gathered(scored, keys), path, keys, "membership", bracketed_text, fmt)
+
+
+def write_centers(centers: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Centers (iteration, run_id, cluster_id, center), in cluster order; text lines are comma-joined."""
+    keys = ["iteration", "run_id"]
+    ordered = centers.coalesce(1).sortWithinPartitions(*keys, "cluster_id")
+    _write_parts(ordered, path, keys, "center", java_vector_text, fmt)
+
+
+def write_clusters(assigned: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """The points of each cluster (iteration, run_id, cluster_id, point_id, features) in a folder of their own."""
+    keys = ["iteration", "run_id", "cluster_id"]
+    _write_parts(_gathered(assigned, keys), path, keys, "features", java_vector_text, fmt)
+
+
 class FitOutputs(PassObserver):
     """Writes the passes of a fit under ``root``; ``points`` is ``(run_id, point_id, features)``.
 
@@ -156,27 +183,25 @@ class FitOutputs(PassObserver):
             return df.join(F.broadcast(names), "_pass").select("iteration", "run_id", *columns)
 
         if "memberships" in self.kinds:
-            scored = named(memberships(points, before, key="_pass"), "point_id", "membership")
-            self._write("memberships", _gathered(scored, ["iteration", "run_id"]), "membership", bracketed_text, waiting)
+            scored = named(score_points(points, before, ("membership",), "_pass"), "point_id", "membership")
+            self._place("memberships", write_memberships, scored, waiting)
         if after.models and "centers" in self.kinds:
             centers = named(after.centers_frame(self.spark, "_pass"), "cluster_id", "center")
-            ordered = centers.coalesce(1).sortWithinPartitions("iteration", "run_id", "cluster_id")
-            self._write("centers", ordered, "center", java_vector_text, waiting)
+            self._place("centers", write_centers, centers, waiting)
         if after.models and "clusters" in self.kinds:
-            assigned = named(assign_clusters(points, after, key="_pass"), "cluster_id", "point_id", "features")
-            keys = ["iteration", "run_id", "cluster_id"]
-            self._write("clusters", _gathered(assigned, keys), "features", java_vector_text, waiting, keys)
+            assigned = score_points(points, after, ("label", "features"), "_pass").withColumnRenamed("label", "cluster_id")
+            self._place("clusters", write_clusters, named(assigned, "cluster_id", "point_id", "features"), waiting)
         rows = self.spark.createDataFrame([r for w in waiting for r in w[5]], HISTORY_SCHEMA)
-        self._write("history", rows.coalesce(1), None, None, waiting)
+        side = f"{self.root}/_writing-{uuid.uuid4().hex}"
+        rows.coalesce(1).write.parquet(side)
+        fs, made = _fs(self.spark, side)
+        self._move(fs, made, _fs(self.spark, f"{self.root}/history/part={uuid.uuid4().hex}")[1])
 
-    def _write(self, kind: str, df: DataFrame, column: str | None, as_text, waiting: list, keys: list[str] = ["iteration", "run_id"]) -> None:
+    def _place(self, kind: str, write: Callable[[DataFrame, str, str], None], df: DataFrame, waiting: list) -> None:
         """Writes one kind of output of all waiting passes to a side folder, then moves each run's pass into place."""
         unique = uuid.uuid4().hex
         side = f"{self.root}/_writing-{unique}"
-        if self.fmt == "text" and column:
-            df.select(*keys, as_text(F.col(column)).alias("value")).write.partitionBy(*keys).text(side)
-        else:
-            df.write.partitionBy(*keys).parquet(side)
+        write(df, side, self.fmt)
         fs, side_path = _fs(self.spark, side)
         for run, iteration, *_ in waiting:
             part = f"iteration={iteration}/run_id={run}"
