@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from softcluster.functions.times import hour_of_day, week_number, week_start
 from softcluster.functions.vectors import element_sums
+from softcluster.operators.fit import FitParams, fit
 from softcluster.operators.imputation import impute_missing
+from softcluster.operators.kernels import first_distinct_vectors
 from softcluster.operators.model import single
 from softcluster.operators.scoring import assign_clusters, memberships
 from softcluster.plans import runs as R
 from softcluster.plans.tables import table
-from softcluster.sinks import write_models
+from softcluster.sinks import write_models, write_once
 from softcluster.sources import meters
 from softcluster.storage import scratch_path, stage
 
@@ -100,9 +103,9 @@ def impute_missing_measures(spark: SparkSession, folder: str, run_id: int = 509)
     return filled.select("reading_id", *[F.col("features")[i].alias(c) for i, c in enumerate(columns)], "n_imputed")
 
 
-WEEK_SECONDS = 7 * 24 * 3600
-#: 1970-01-05, the first Monday after the epoch.
-FIRST_MONDAY = 4 * 24 * 3600
+def _chosen(readings: DataFrame, *order: str) -> DataFrame:
+    """One row per ``reading_id``: that of the smallest values of the columns in ``order``, nulls first."""
+    return readings.groupBy("reading_id").agg(F.min(F.struct(*order)).alias("first")).select("reading_id", "first.*")
 
 
 def meter_model_drift(
@@ -120,8 +123,7 @@ def meter_model_drift(
         "baseline_share double, baseline_distance double"
     )
     columns = _feature_columns(spark, folder, run_id)
-    first = F.min(F.struct("received_at", *columns, "read_at")).alias("first")
-    chosen = table(spark, folder, "meter_readings").groupBy("reading_id").agg(first).select("reading_id", "first.*")
+    chosen = _chosen(table(spark, folder, "meter_readings"), "received_at", *columns, "read_at")
     early = (F.col("read_at") < F.to_timestamp(F.lit(until))).alias("early")
     readings = stage(chosen.select("read_at", early, meters.coordinates(columns).alias("features")), "readings")
     fitted = R.fit_over(readings.where("early"), folder, run_id)
@@ -129,8 +131,7 @@ def meter_model_drift(
         return spark.createDataFrame([], schema)
     model = fitted.final.models[0]
     write_models(single(model, run_id), spark, f"{root or scratch_path(spark, 'meter-baseline')}/model")
-    monday = F.floor((F.unix_seconds("read_at") - FIRST_MONDAY) / WEEK_SECONDS) * WEEK_SECONDS + FIRST_MONDAY
-    week = F.when(~F.col("early"), F.timestamp_seconds(monday)).alias("week_start")
+    week = F.when(~F.col("early"), week_start(week_number(F.col("read_at")))).alias("week_start")
     sizes = (
         assign_clusters(readings, single(model), key=None)
         .groupBy(week, "cluster_id")
@@ -145,3 +146,64 @@ def meter_model_drift(
         "cluster_id", F.col("share").alias("baseline_share"), F.col("mean_distance").alias("baseline_distance")
     )
     return shares.where("week_start is not null").join(baseline, "cluster_id").select("week_start", "cluster_id", n, "share", "mean_distance", "baseline_share", "baseline_distance")
+
+
+def _runs_of(rows: DataFrame, group: list[str]) -> DataFrame:
+    """Neighbouring ``rows`` of the same cluster within each ``group`` joined to one: its start, first reading and size."""
+    order = Window.partitionBy(*group).orderBy("started_at", "first_reading_id")
+    new = ~F.col("cluster_id").eqNullSafe(F.lag("cluster_id").over(order))
+    numbered = rows.withColumn("_new", new.cast("int")).withColumn("_run", F.sum("_new").over(order))
+    first = F.min(F.struct("started_at", "first_reading_id")).alias("first")
+    joined = numbered.groupBy(*group, "_run", "cluster_id").agg(first, F.sum("n_readings").alias("n_readings"))
+    return joined.select(*group, "cluster_id", "first.*", "n_readings")
+
+
+def meter_state_episodes(spark: SparkSession, folder: str, run_id: int = 509) -> DataFrame:
+    """When each meter was in which operating state: its unbroken series of readings in one cluster.
+
+    Readings are dealt out by device and time, so a device with very many of
+    them spans several tasks.  Each task joins neighbours first; only the
+    episodes of a device then meet in one place.
+    """
+    columns = _feature_columns(spark, folder, run_id)
+    chosen = _chosen(table(spark, folder, "meter_readings"), "received_at", *columns, "device_id", "read_at")
+    readings = stage(chosen.select("reading_id", "device_id", "read_at", meters.coordinates(columns).alias("features")), "readings")
+    fitted = R.fit_over(readings, folder, run_id)
+    if fitted is None:
+        raise ValueError(f"run {run_id} cannot be fit")
+    placed = assign_clusters(readings, single(fitted.final.models[0]), key=None)
+    dealt = placed.repartitionByRange("device_id", "read_at", "reading_id").select(
+        "device_id", "cluster_id", F.col("read_at").alias("started_at"), F.col("reading_id").alias("first_reading_id"),
+        F.lit(1).cast("long").alias("n_readings"), F.spark_partition_id().alias("lot"),
+    )
+    pieces = _runs_of(stage(dealt, "placed-readings"), ["device_id", "lot"]).drop("lot")
+    episodes = _runs_of(pieces, ["device_id"])
+    ended = F.lead("started_at").over(Window.partitionBy("device_id").orderBy("started_at", "first_reading_id"))
+    return episodes.select("device_id", "first_reading_id", "cluster_id", "started_at", ended.alias("ended_at"), "n_readings")
+
+
+def meter_load_shapes(spark: SparkSession, folder: str, k: int = 5, root: str | None = None) -> DataFrame:
+    """Meters grouped by the shape of their typical day, whatever their size.
+
+    A meter's curve is its mean power in each hour of the day (UTC) by the mean
+    of these means, and 1.0 in hours without readings.  The groups' curves are
+    written with their number of meters under ``root``.
+    """
+    chosen = _chosen(table(spark, folder, "meter_readings"), "received_at", "read_at", "device_id", "power_kw")
+    power = F.col("power_kw")
+    usable = chosen.where(power.isNotNull() & ~F.isnan(power) & (F.abs(power) != float("inf")))
+    hourly = usable.groupBy("device_id", hour_of_day(F.col("read_at")).alias("hour")).agg(F.avg(power).alias("mean"), F.count("*").alias("n"))
+    hours = [F.max(F.when(F.col("hour") == h, F.col("mean"))).alias(f"h{h}") for h in range(24)]
+    by_device = hourly.groupBy("device_id").agg(F.sum("n").alias("n_readings"), F.avg("mean").alias("level"), *hours).where("level > 0")
+    curve = F.array(*[F.coalesce(F.col(f"h{h}") / F.col("level"), F.lit(1.0)) for h in range(24)])
+    devices = stage(by_device.select(F.col("device_id").alias("point_id"), "n_readings", curve.alias("features")), "load-curves")
+    seeds = first_distinct_vectors(devices, k).get(0, [])
+    if len(seeds) < k:
+        return spark.createDataFrame([], "device_id long, n_readings long, curve array<double>, label int, membership array<double>")
+    final = fit(devices, seeds, FitParams(k=k, fuzzifier=1.5, max_iter=30, tol=0.001, smoothing=0.001)).final
+    scored = memberships(devices, final, key=None)
+    sizes = {r.label: r["count"] for r in scored.groupBy("label").count().collect()}
+    groups = [(j, list(c), sizes.get(j, 0)) for j, c in enumerate(final.models[0].centers)]
+    table_of_groups = spark.createDataFrame(groups, "cluster_id int, curve array<double>, n_devices long").coalesce(1)
+    write_once(table_of_groups, f"{root or scratch_path(spark, 'load-shapes')}/shapes", "parquet")
+    return scored.select(F.col("point_id").alias("device_id"), "n_readings", F.col("features").alias("curve"), "label", "membership")
