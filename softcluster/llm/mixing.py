@@ -97,7 +97,8 @@ def fair_queue(
     # Half of a serving counts as the one before it, so that the cut takes or
     # leaves the document that brings its source nearer to the target.
     def finish(repeat: Column | int) -> Column:
-        return (F.col("served") - F.col("size") / 2 + repeat * F.col("source_size")) / F.col("target")
+        # A source without words has a target of 0 and is never served.
+        return F.try_divide(F.col("served") - F.col("size") / 2 + repeat * F.col("source_size"), "target")
 
     place = ["finish", "source_no", "key", "doc_id"]
     servings = (
