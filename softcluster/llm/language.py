@@ -151,10 +151,10 @@ def train_language_model(
     languages = sorted(counts)
     if not languages:
         return LanguageModel([], np.zeros((1 << bits, 0), np.float32), 1.0, 0.0, bits)
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 20))
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40))
     share = F.lit(None)
     for name, n in counts.items():
-        share = F.when(F.col("lang") == name, F.lit(int(min(1.0, rows_per_language / n) * (1 << 20)))).otherwise(share)
+        share = F.when(F.col("lang") == name, F.lit(int(min(1.0, rows_per_language / n) * (1 << 40)))).otherwise(share)
     drawn = scan_texts(labelled.where(draw < share), _bags(bits), "buckets array<int>, shares array<float>", keys=("doc_id", "lang"))
     table = drawn.toArrow().sort_by([("doc_id", "ascending"), ("lang", "ascending")])
     labels = np.array([languages.index(name) for name in table["lang"].to_pylist()], dtype=np.int64)
