@@ -152,16 +152,20 @@ def find_benchmark_passages(
     parts = max(1, -(-items.count() // items_per_pass))
     if parts == 1:
         return scan_texts(documents, _scan(Phrases(items.toArrow(), window), shard_words), FIELDS)
+    keyed = documents.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     found = None
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).toArrow()
-        rows = scan_texts(documents, _scan(Phrases(own, window), shard_words), FIELDS)
+        rows = scan_texts(keyed, _scan(Phrases(own, window), shard_words), FIELDS, keys=("doc_id", "text_key"))
         found = rows if found is None else found.unionByName(rows)
-    return _merge_parts(found)
+    return _merge_parts(found, parts)
 
 
-def _merge_parts(found: DataFrame) -> DataFrame:
-    """One row per document from the findings of several parts of the benchmark."""
+def _merge_parts(found: DataFrame, parts: int) -> DataFrame:
+    """One row per document row from the findings of ``parts`` parts of the benchmark.
+
+    Rows of equal id and text have equal findings; they are merged and then repeated.
+    """
     ordered = F.array_sort(F.flatten(F.collect_list("spans")))
     pair = "struct(bigint(s.first_word) first_word, bigint(s.end_word) end_word)"
     merged = F.expr(
@@ -172,13 +176,15 @@ def _merge_parts(found: DataFrame) -> DataFrame:
                                    greatest(element_at(done, -1).end_word, s.end_word) as end_word))))"""
     )
     return (
-        found.groupBy("doc_id")
+        found.groupBy("doc_id", "text_key")
         .agg(
+            (F.count("*") / parts).cast("int").alias("rows"),
             F.max("n_words").alias("n_words"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
             ordered.alias("spans"),
         )
         .withColumn("spans", merged)
         .withColumn("n_hit", F.expr("aggregate(spans, 0L, (n, s) -> n + s.end_word - s.first_word)"))
+        .withColumn("row", F.explode(F.sequence(F.lit(1), F.col("rows"))))
         .select("doc_id", "n_words", "n_hit", "items", "spans")
     )
