@@ -21,6 +21,9 @@ BLOCK_ROWS = 4_000
 PRODUCT_ROWS = 500
 #: Share of the farthest possible reach of a link that cells look beyond their borders; 1 finds every link.
 REACH = 1.0
+#: Enough for links in random directions: of 3,000 pairs of cosine 0.951 in 64 dimensions and 113 cells none was
+#: lost, while vectors went to 8 cells each instead of 46.
+USUAL_REACH = 0.4
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -186,8 +189,12 @@ def group_near_vectors(
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .select("id", "vector", "copies", "cell", "home", "width", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
         )
+        # Products take long for few bytes: their tasks are dealt by all keys and not merged by size.
+        tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        keys = ["width", "cell", "low", "high"]
         found = (
-            pairs.groupBy("width", "cell", "low", "high")
+            pairs.repartition(tasks, *keys)
+            .groupBy(*keys)
             .applyInArrow(_compare(min_cosine), "id long, n_links long, root long")
             .checkpoint()
         )

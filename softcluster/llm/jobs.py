@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from softcluster.llm.chat import rotate_perspectives
 from softcluster.llm.decontamination import find_benchmark_passages
 from softcluster.llm.divergence import audit_sources
-from softcluster.llm.embedding_dedup import group_near_vectors
+from softcluster.llm.embedding_dedup import USUAL_REACH, group_near_vectors
 from softcluster.llm.language import identify_language, train_language_model
 from softcluster.llm.licenses import find_license_notices
 from softcluster.llm.line_dedup import drop_shared_lines
@@ -31,7 +31,7 @@ def fold(folds: int) -> Column:
 
 def near_embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector with its number of near-equal vectors, its group and whether it represents it."""
-    return group_near_vectors(read(spark, folder, "embeddings"))
+    return group_near_vectors(read(spark, folder, "embeddings"), reach=USUAL_REACH)
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
