@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from softcluster.llm.components import connected_components
+from softcluster.llm.narrow import keep
 
 #: Tells whether two contents are similar.
 Similar = Callable[[np.ndarray, np.ndarray], bool]
@@ -28,11 +29,11 @@ def _anew(key: str) -> Column:
 def join_small(large: DataFrame, small: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """Joins ``large`` with a table that is mostly small, and sends it to all tasks if it is.
 
-    ``small`` is counted first.  With more than ``BROADCAST_ROWS`` rows both
+    ``small`` has a few numbers per row and is counted first.  With more than ``BROADCAST_ROWS`` rows both
     sides are shuffled, and a very common key may be split.
     """
-    small = small.checkpoint()
-    if small.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS:
+    small, rows = keep(small)
+    if rows <= BROADCAST_ROWS:
         return large.join(F.broadcast(small), keys, how)
     return large.join(small.select(*[c if c != keys[0] else _anew(c) for c in small.columns]), keys, how)
 
@@ -156,7 +157,6 @@ def link_buckets(
             .join(contents.select(F.col("id").alias("b"), F.col("content").alias("of_b")), "b")
             .select("a", "b", "of_a", "of_b")
             .mapInArrow(_similar_pairs(similar), "a long, b long")
-            .checkpoint()
         )
 
     # Comparing takes long for few bytes, so these tasks are not to be merged by their size.
@@ -189,11 +189,11 @@ def link_buckets(
                 .repartition(tasks, *key)
                 .sortWithinPartitions(*key)
                 .mapInArrow(_join_groups(similar, min_similarity, mark_bits), "a long, b long")
-                .checkpoint()
             )
         else:
             found = verified(apart.where("component != of").select(F.least("leader", "id").alias("a"), F.greatest("leader", "id").alias("b")))
+        found, new = keep(found)
         links = found if links is None else links.unionByName(found)
-        if turn == 0 or found.count():
+        if turn == 0 or new:
             components = connected_components(links)
     return components

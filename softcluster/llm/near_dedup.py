@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from softcluster.llm.linking import join_small, link_buckets, shared_buckets
+from softcluster.llm.narrow import keep
 from softcluster.llm.scan import scan_texts
 from softcluster.llm.words import MULTIPLIER, STEP, Block, find_words, mix, shingles
 
@@ -146,7 +147,7 @@ def group_near_documents(
         .select("content", "n_words", F.col("first.doc_id").cast("long").alias("id"), F.col("first.sketches").alias("sketches"))
         .checkpoint()
     )
-    buckets = shared_buckets(items.select(F.explode("sketches").alias("bucket"), "id").distinct()).checkpoint()
+    buckets, _ = keep(shared_buckets(items.select(F.explode("sketches").alias("bucket"), "id").distinct()))
 
     def sequence(block: Block) -> tuple[None, list]:
         hashes, offsets, _ = labelled_shingles(block, width)

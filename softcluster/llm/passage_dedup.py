@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from softcluster.llm.linking import join_small, link_buckets, shared_buckets
+from softcluster.llm.narrow import keep
 from softcluster.llm.scan import scan_texts
 from softcluster.llm.words import MULTIPLIER, STEP, Block, chain, find_words, mix
 
@@ -123,7 +124,7 @@ def find_repeated_passages(
     that are removed, or kept, make one passage.
     """
     known = documents.where(F.col("doc_id").isNotNull())
-    buckets = shared_buckets(scan_texts(known, _bands(width, bands, band_rows, reach), "bucket long, id long", keys=())).distinct().checkpoint()
+    buckets, _ = keep(shared_buckets(scan_texts(known, _bands(width, bands, band_rows, reach), "bucket long, id long", keys=())).distinct())
     places = scan_texts(known, _places(width, reach), "first long, end long, content long").checkpoint()
 
     near = buckets.select(F.col("id").alias("content")).distinct().checkpoint()
