@@ -16,7 +16,7 @@ MIN_SIMILARITY = 0.8
 #: A paragraph begins at a word whose hash is the lowest among so many on either side.
 REACH = 5
 MIN_PASSAGE_WORDS = 12
-#: Two paragraphs of similarity s share a band with probability 1 - (1 - s ** BAND_ROWS) ** BANDS:
+#: Two paragraphs of ten shingles or more, of similarity s, share a band with probability 1 - (1 - s ** BAND_ROWS) ** BANDS:
 #: 0.998 at 0.8, but 0.07 at 0.2, where variants of one sentence lie.
 BANDS = 9
 BAND_ROWS = 3
@@ -53,21 +53,49 @@ def _ranges(values: np.ndarray, reduce: np.ufunc, first: np.ndarray, end: np.nda
     return reduce.reduceat(padded, np.stack([first, end], axis=1).ravel())[::2]
 
 
-def _bands(width: int, bands: int, band_rows: int, reach: int):
+def _short_bands(runs: np.ndarray, first: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bands of paragraphs of few shingles, and the number in ``first`` of each band's paragraph.
+
+    Each pair of a paragraph's three lowest shingles is a band.  If a paragraph
+    has one shingle more than another, the other's lowest two are still such a
+    pair, wherever the additional one falls.
+    """
+    none = np.uint64(np.iinfo(np.uint64).max)
+    at = np.arange(max(3, sizes.max(initial=0)))
+    low = np.where(at < sizes[:, None], runs[np.minimum(first[:, None] + at, len(runs) - 1)], none)
+    low.sort(axis=1)
+    low[:, 1:][low[:, 1:] == low[:, :-1]] = none
+    low.sort(axis=1)
+    pairs = mix(low[:, [0, 0, 1]] * MULTIPLIER + low[:, [1, 2, 2]])
+    wanted = np.ones(pairs.shape, dtype=bool)
+    wanted[:, 1:] = (low[:, 2] != none)[:, None]
+    return pairs[wanted], np.nonzero(wanted)[0]
+
+
+def _bands(width: int, min_similarity: float, bands: int, band_rows: int, reach: int):
+    """Bands of every paragraph, fewer for short ones.
+
+    Similar paragraphs that have fewer than ``edge`` shingles together differ by
+    one at most, so three bands are enough to find them.
+    """
+    edge = 2 / max(1 - min_similarity, 0.05) - 1e-9
     turns = mix(np.arange(1, bands * band_rows + 1, dtype=np.uint64) * MULTIPLIER) | np.uint64(1)
 
     def rows(block: Block) -> tuple[np.ndarray, list]:
         _, first, end, _, hashes = find_paragraphs(block, reach, width)
         if not len(first):
             return first, [first, first]
-        runs = chain(hashes, width)
-        lows = []
-        for band in turns.reshape(bands, band_rows):
-            low = np.full(len(first), band[0])
+        runs, sizes, content = chain(hashes, width), end - first - width + 1, _contents(first, end, hashes)
+        short, long = sizes <= (edge - 1) / min_similarity, sizes >= edge
+        lows, owner = _short_bands(runs, first[short], sizes[short])
+        lows, owners = [lows], [content[short][owner]]
+        for band in turns.reshape(bands, band_rows) if long.any() else ():
+            low = np.full(long.sum(), band[0])
             for turn in band:
-                low = low * MULTIPLIER + _ranges(runs * turn, np.minimum, first, end - width + 1)
+                low = low * MULTIPLIER + _ranges(runs * turn, np.minimum, first[long], end[long] - width + 1)
             lows.append(mix(low))
-        pairs = np.unique(np.stack([np.concatenate(lows), np.tile(_contents(first, end, hashes), bands)]), axis=1)
+            owners.append(content[long])
+        pairs = np.unique(np.stack([np.concatenate(lows), np.concatenate(owners)]), axis=1)
         return pairs[0], [pairs[0].view(np.int64), pairs[1].view(np.int64)]
 
     return rows
@@ -124,7 +152,7 @@ def find_repeated_passages(
     that are removed, or kept, make one passage.
     """
     known = documents.where(F.col("doc_id").isNotNull())
-    buckets, _ = keep(shared_buckets(scan_texts(known, _bands(width, bands, band_rows, reach), "bucket long, id long", keys=())).distinct())
+    buckets, _ = keep(shared_buckets(scan_texts(known, _bands(width, min_similarity, bands, band_rows, reach), "bucket long, id long", keys=())).distinct())
     places = scan_texts(known, _places(width, reach), "first long, end long, content long").checkpoint()
 
     near = buckets.select(F.col("id").alias("content")).distinct().checkpoint()
