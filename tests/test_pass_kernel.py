@@ -39,3 +39,12 @@ def test_letters_before_a_line_break_are_not_zero(spark):
     got = [tuple(r) for r in values.select(letters, valid).collect()]
     assert [r[0] for r in got] == [True, False, False, False, False]
     assert [r[1] for r in got] == [True, False, True, False, True]
+
+
+def test_plain_numbers_are_cast_whole(spark):
+    # Made-up lines: only those of digits, points, signs and exponents may skip the reading token by token.
+    lines = ["1 2.5e3", "1e5 -0.0 +7", "1e999", "e 1", "1.5f 2", "1.2.3", "- 1", "", "1 inf"]
+    frame = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    split = F.split("line", " ")
+    whole, single = tokens.parse_tokens(split)[0], F.transform(split, tokens.token_value)
+    assert all(r[0] == r[1] for r in frame.select(whole, single).collect())
