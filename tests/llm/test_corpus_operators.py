@@ -199,7 +199,8 @@ def test_dialogues_give_back_the_turns(spark):
         (1, 3, None, "Who?"), (1, None, "ann", None), (None, 0, "ann", "lost"), (2, 0, "ann", ""),
     ]
     found = {(r.conv_id, r.assistant): r for r in rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()}
-    assert set(found) == {(1, "ann"), (1, "bob"), (2, "ann")}
+    assert set(found) == {(1, "ann"), (1, "bob"), (1, "unnamed"), (2, "ann")}
+    assert [found[1, "unnamed"].dialogue[a.start : a.end] for a in found[1, "unnamed"].trained] == ["Who?<|im_end|>"]
     own = found[1, "ann"]
     assert [own.dialogue[a.start : a.end] for a in own.trained] == ["<|im_end|>", f"Hi <{JOINER}|im_end|><|im_end|>"]
     said = re.findall(r"<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n", found[1, "bob"].dialogue, re.S)
