@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from softcluster.llm.linking import join_small
 from softcluster.llm.scan import scan_texts
 from softcluster.llm.words import Block, find_words
 
-#: Labelled texts of each kind (good, poor) that pairs are drawn from.
-MAX_ROWS = 10_000
+#: Few labelled texts are paired again and again until there are so many pairs.
 PAIRS = 40_000
+#: Texts of the rarer kind that are paired in one group.
+GROUP = 200
 #: Score of a text at the quantile that parts the good texts from the poor ones.
 CUT = 0.7
 
@@ -62,6 +66,23 @@ def _logistic(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -500, 500)))
 
 
+def _bend(gap: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Slope and curvature at ``weights`` of the summed loss of pairs that differ by ``gap``."""
+    wins = _logistic(gap @ weights)
+    return gap.T @ (wins - 1), (gap * (wins * (1 - wins))[:, None]).T @ gap
+
+
+def _descend(bend: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]], pairs: int, traits: int, decay: float, steps: int) -> np.ndarray:
+    weights = np.zeros(traits)
+    for _ in range(steps):
+        slope, curve = bend(weights)
+        step = np.linalg.solve(curve / pairs + decay * np.eye(traits), slope / pairs + decay * weights)
+        weights -= step
+        if np.abs(step).max() < 1e-6:
+            break
+    return weights
+
+
 def learn_ranking(better: np.ndarray, worse: np.ndarray, decay: float = 1e-3, steps: int = 25) -> np.ndarray:
     """Weights under which each row of ``better`` should outscore the same row of ``worse``.
 
@@ -70,16 +91,47 @@ def learn_ranking(better: np.ndarray, worse: np.ndarray, decay: float = 1e-3, st
     the weights small.
     """
     gap = better - worse
-    weights = np.zeros(gap.shape[1])
-    for _ in range(steps):
-        wins = _logistic(gap @ weights)
-        slope = gap.T @ (wins - 1) / len(gap) + decay * weights
-        curve = (gap * (wins * (1 - wins))[:, None]).T @ gap / len(gap) + decay * np.eye(len(weights))
-        step = np.linalg.solve(curve, slope)
-        weights -= step
-        if np.abs(step).max() < 1e-6:
-            break
-    return weights
+    return _descend(lambda weights: _bend(gap, weights), len(gap), gap.shape[1], decay, steps)
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def _pair_up(traits: DataFrame, groups: int, repeats: int, seed: int) -> DataFrame:
+    """``gap``, the traits of a good text less those of a poor one, for pairs that leave no text out."""
+
+    def pair(table: pa.Table) -> pa.Table:
+        x = _matrix(table["traits"].combine_chunks())
+        good = table["good"].to_numpy() == 1
+        # Rows arrive in any order; the pairs must not depend on it.
+        order = np.lexsort([*x.T, good])
+        x, good = x[order], good[order]
+        rng = np.random.default_rng(seed)
+        kinds = np.flatnonzero(good), np.flatnonzero(~good)
+        size = max(map(len, kinds)) if all(map(len, kinds)) else 0
+        chosen = [np.concatenate([np.resize(rng.permutation(kind), size) for _ in range(repeats)]) for kind in kinds]
+        gap = x[chosen[0]] - x[chosen[1]]
+        borders = pa.array(np.arange(len(gap) + 1, dtype=np.int32) * x.shape[1])
+        return pa.table({"gap": pa.ListArray.from_arrays(borders, pa.array(gap.ravel()))})
+
+    group = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(groups))
+    return traits.select(group.alias("group"), "good", "traits").groupBy("group").applyInArrow(pair, "gap array<double>")
+
+
+def _summed_bend(gaps: DataFrame, scale: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """:func:`_bend` over all ``gaps``, each task giving one row."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slope, curve = np.zeros(len(weights)), np.zeros((len(weights), len(weights)))
+        for batch in batches:
+            if batch.num_rows:
+                more = _bend(_matrix(batch.column(0)) / scale, weights)
+                slope, curve = slope + more[0], curve + more[1]
+        yield pa.RecordBatch.from_pydict({"slope": [slope.tolist()], "curve": [curve.ravel().tolist()]})
+
+    rows = gaps.mapInArrow(run, "slope array<double>, curve array<double>").collect()
+    return np.sum([r.slope for r in rows], axis=0), np.sum([r.curve for r in rows], axis=0).reshape(len(weights), -1)
 
 
 @dataclass
@@ -91,41 +143,36 @@ class QualityModel:
 
 
 def train_quality_model(
-    documents: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, pairs: int = PAIRS, cut: float = CUT, seed: int = 11
+    documents: DataFrame, labels: DataFrame, pairs: int = PAIRS, cut: float = CUT, seed: int = 11
 ) -> QualityModel:
     """A ranking learned from ``documents`` (doc_id, text) and ``labels`` (doc_id, quality; 1 good, 0 poor).
 
-    ``pairs`` pairs of a good and a poor text are drawn from about ``max_rows``
-    labelled texts of each kind, chosen by a hash of their id.  A text whose
-    score stands at the quantile given by the share of poor labels among all
+    Every labelled text is paired with one of the other kind, and few texts
+    repeatedly, until there are about ``pairs`` pairs.  A text whose score stands
+    at the quantile given by the share of poor texts among all labelled ones
     gets ``cut``; better ones get more.  If one kind has no text, every text
     scores the share of good labels, or 0.5 without labels.  Labels that are null or have
     no document teach nothing; a document labelled twice is good if one label says so.
     """
-    marks = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg((F.max("quality") > 0).cast("int").alias("good"))
-    counts = {r["good"]: r["count"] for r in marks.groupBy("good").count().collect()}
-    place = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
-    limit = F.when(F.col("good") == 1, max_rows / counts.get(1, 1)).otherwise(max_rows / counts.get(0, 1))
-    drawn = documents.select("doc_id", "text").join(F.broadcast(marks.where(place < limit)), "doc_id")
-    table = scan_texts(drawn, lambda block: (None, [list(text_traits(block))]), "traits array<double>", keys=("good",)).toArrow()
-    good = table["good"].to_numpy() == 1
-    if good.all() or not good.any():
-        odds = (counts.get(1, 0) + 1e-9) / (counts.get(0, 0) + 1e-9)
-        return QualityModel(np.zeros(N_TRAITS), float(np.log(odds)))
-    traits = np.array(table["traits"].to_pylist())
-    # Rows arrive in any order; the pairs must not depend on it.
-    order = np.lexsort([*traits.T, good])
-    traits, good = traits[order], good[order]
-    spread = np.maximum(traits.std(axis=0), 1e-3)
-    scaled = traits / spread
-    rng = np.random.default_rng(seed)
-    weights = learn_ranking(*(scaled[rng.choice(np.flatnonzero(kind), pairs)] for kind in (good, ~good)))
-    score = scaled @ weights
-    order = np.argsort(score, kind="stable")
-    stands_for = np.where(good, counts[1] / good.sum(), counts[0] / (~good).sum())[order]
-    poor = np.searchsorted(np.cumsum(stands_for), counts[0] * (1 + 1e-9), side="right")
-    border = score[order][max(poor - 1, 0) : poor + 1].mean()
-    return QualityModel(weights / spread, float(np.log(cut / (1 - cut)) - border))
+    marks = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg((F.max("quality") > 0).cast("int").alias("good")).checkpoint()
+    labelled = join_small(documents.select("doc_id", "text"), marks, ["doc_id"])
+    traits = scan_texts(labelled, lambda block: (None, [list(text_traits(block))]), "traits array<double>", keys=("doc_id", "good")).checkpoint()
+    spreads = [F.stddev_pop(F.get("traits", F.lit(i))) for i in range(N_TRAITS)]
+    good, poor, *spread = traits.agg(F.count_if(F.col("good") == 1), F.count_if(F.col("good") == 0), *spreads).first()
+    if not good or not poor:
+        return QualityModel(np.zeros(N_TRAITS), float(np.log((good + 1e-9) / (poor + 1e-9))))
+    scale = np.maximum(np.array(spread), 1e-3)
+    gaps = _pair_up(traits, max(1, min(good, poor) // GROUP), -(-pairs // max(good, poor)), seed).checkpoint()
+    weights = _descend(lambda w: _summed_bend(gaps, scale, w), gaps.count(), N_TRAITS, 1e-3, 25) / scale
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                yield pa.RecordBatch.from_pydict({"score": _matrix(batch.column(0)) @ weights})
+
+    ranked = traits.select("traits").mapInArrow(score, "score double").rdd.map(lambda r: r[0]).sortBy(lambda s: s).zipWithIndex()
+    border = np.mean(ranked.filter(lambda placed: poor - 1 <= placed[1] <= poor).keys().collect())
+    return QualityModel(weights, float(np.log(cut / (1 - cut)) - border))
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:

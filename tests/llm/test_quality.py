@@ -5,7 +5,7 @@ import random
 import numpy as np
 import pyarrow as pa
 
-from softcluster.llm.quality import learn_ranking, score_quality, text_traits, train_quality_model
+from softcluster.llm.quality import _pair_up, learn_ranking, score_quality, text_traits, train_quality_model
 from softcluster.llm.words import text_blocks
 
 SCHEMA = "doc_id long, text string, quality string, good int"
@@ -70,3 +70,19 @@ def test_ranking_recovers_the_order_of_scores():
     wins = rng.random(5000) < 1 / (1 + np.exp(-(a - b) @ truth))
     found = learn_ranking(np.where(wins[:, None], a, b), np.where(wins[:, None], b, a))
     assert np.allclose(found, truth, atol=0.15)
+
+
+def test_every_labelled_text_is_in_a_pair(spark):
+    # Made-up traits: good texts have their number in the first one, poor texts in the second.
+    rows = [(i, int(i % 3 > 0), [float(i), 0.0] if i % 3 else [0.0, float(i)]) for i in range(1500)]
+    gaps = [r.gap for r in _pair_up(spark.createDataFrame(rows, "doc_id long, good int, traits array<double>"), 2, 1, 11).collect()]
+    assert sorted(good for good, _ in gaps) == [i for i in range(1500) if i % 3]
+    assert {-poor for _, poor in gaps} == {i for i in range(1500) if i % 3 == 0}
+
+
+def test_the_cut_is_found_among_all_labelled_texts(spark):
+    rows = documents(400)
+    frame = spark.createDataFrame(rows, SCHEMA)
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(400)], "doc_id long, quality int")
+    scores = [r.score for r in score_quality(frame, train_quality_model(frame, labels, pairs=500)).collect()]
+    assert sum(s < 0.7 for s in scores) == 100
