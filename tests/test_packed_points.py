@@ -1,7 +1,8 @@
-"""Points packed in blocks for the passes of a fit."""
+"""Points packed in blocks for the passes of a fit, and indexes added up in the tasks."""
 
 import pytest
 
+from softcluster.operators import metrics as M
 from softcluster.operators.fit import FitParams, fit_groups
 from softcluster.operators.kernels import block_sums, fuzzy_sums_arrow, pack_points
 from softcluster.operators.model import Model, ModelSet
@@ -29,3 +30,12 @@ def test_blocks_give_the_sums_of_their_points_in_fewer_rows(spark):
 def test_a_fit_over_points_of_another_width_is_an_error(spark):
     with pytest.raises(Exception, match="other widths"):
         fit_groups(_points(spark), ModelSet({1: Model(((0.0,), (1.0,)))}), {1: FitParams(k=2)})
+
+
+def test_indexes_added_up_in_tasks_are_those_of_single_points(spark, monkeypatch):
+    points = _points(spark)
+    added = {r.run_id: r for r in M.run_indexes(points, MODELS).collect()}
+    monkeypatch.setattr(M, "BROADCAST_LIMIT_BYTES", 8)
+    single = {r.run_id: r for r in M.run_indexes(points, MODELS).collect()}
+    assert added.keys() == single.keys() == {1, 2, 3}
+    assert all(tuple(added[g]) == pytest.approx(tuple(single[g])) for g in single)
