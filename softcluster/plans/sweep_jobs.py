@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
-
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,16 +19,6 @@ from softcluster.storage import scratch_path, spread, stage
 HOT_DATASET = 310457
 
 
-@contextmanager
-def _held(points: DataFrame):
-    """``points`` persisted for the length of a sweep, whose models all share them."""
-    held = spread(points).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        yield held
-    finally:
-        held.unpersist()
-
-
 def _dataset_points(spark: SparkSession, folder: str, dataset_id: int) -> DataFrame:
     pts = R.line_points(spark, folder).filter(F.col("dataset_id") == dataset_id).select("point_id", "features")
     return stage(pts, f"dataset-{dataset_id}")
@@ -102,10 +89,9 @@ def k_sweep_by_dataset(spark: SparkSession, folder: str, ks=range(2, 9)) -> Data
 
 def _sweep(points: DataFrame, initial: ModelSet, params: dict[int, FitParams]) -> tuple:
     """Fits all models over their shared points; also gives each model's indexes at its final centers."""
-    with _held(points) as held:
-        result = fit_groups(held, initial, params, cache=False)
-        final = ModelSet(result.final.models, initial.shares)
-        return result, {int(r.run_id): r for r in M.run_indexes(held, final).collect()}
+    result = fit_groups(points, initial, params)
+    final = ModelSet(result.final.models, initial.shares)
+    return result, {int(r.run_id): r for r in M.run_indexes(spread(points), final).collect()}
 
 
 def fuzzifier_sweep(spark: SparkSession, folder: str, run_id: int = 502, ms=(1.5, 2.0, 3.0, 5.0, 10.0)) -> DataFrame:
