@@ -6,6 +6,7 @@ import math
 import numpy as np
 
 from softcluster.operators import metrics as M
+from softcluster.operators import multiset
 from softcluster.operators.centers import fuzzy_sums, sample_centers
 from softcluster.operators.kernels import fuzzy_sums_arrow
 from softcluster.operators.model import Model, ModelSet
@@ -91,3 +92,25 @@ def test_smallest_distinct_vectors_brute_force(spark):
     df = spark.createDataFrame([(v,) for v in vecs], "features array<double>").repartition(7)
     expected = sorted({(a + 0.0, b + 0.0) for a, b in vecs})[:5]
     assert [tuple(v) for v in smallest_distinct_vectors(df, "features", 5)] == expected
+
+
+def test_label_moves_match_numpy(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(3000, 2)).round(1)
+    df = spark.createDataFrame([(1, i, row.tolist()) for i, row in enumerate(x)], "run_id long, point_id long, features array<double>")
+    # Equal centers in one set: the lower one has all their points.
+    sets = {1: [x[:3], x[3:6], x[[6, 7, 7, 8]]], 2: [x[9:11], x[11:12]], 3: [x[:2]]}
+    sets = {g: [tuple(tuple(c) for c in s.tolist()) for s in ss] for g, ss in sets.items()}
+    expected = {}
+    for g, ss in sets.items():
+        labels = [np.sqrt(((x[:, None] - np.array(s)) ** 2).sum(axis=2)).argmin(axis=1).tolist() for s in ss]
+        for t in range(1, len(ss)):
+            for pair in zip(labels[t - 1], labels[t]):
+                expected[g, t, *pair] = expected.get((g, t, *pair), 0) + 1
+    shares = {2: 1, 3: 1}
+
+    moves = multiset.label_moves(df.repartition(4), sets, shares)
+    assert {tuple(r)[:4]: r.n_points for r in moves.collect()} == expected
+
+    monkeypatch.setattr(multiset, "BROADCAST_LIMIT_BYTES", 0)
+    assert {tuple(r)[:4]: r.n_points for r in multiset.label_moves(df, sets, shares).collect()} == expected
